@@ -34,4 +34,4 @@ def normalized_entries(t: Tables, start=None, end=None) -> DataFrame:
 
 def details(t: Tables, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Ledger details of the range: normalized entries with their user's flags."""
-    return ledger_ops.ledger_details(normalized_entries(t, start, end), t.members)
+    return ledger_ops.ledger_details(normalized_entries(t, start, end), ledger_ops.user_dimension(t.members))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from packetlake.jobs.common import DEFAULT_END, DEFAULT_START, Tables, details, normalized_entries
 from packetlake.operators import games, ledger, recharge, segments
 from packetlake.plans import daily_report as report_plan
-from packetlake.schemas import MONEY_SUM
 from packetlake.session import run_folder
 from packetlake.sources import sinks, stored
-from packetlake.sources.tables import as_date, in_day_range, scan_or_empty
+from packetlake.sources.tables import as_date, in_day_range
 
 
 # Users and the report grid.
@@ -58,7 +57,8 @@ def daily_registrations(spark: SparkSession, root: str, start=DEFAULT_START, end
 def cumulative_registrations(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     t = Tables(spark, root)
     spine = segments.report_spine(segments.tenant_registry(t.members, end), start, end)
-    return report_plan.registrations(t.members, spine, start, end)
+    users = ledger.user_dimension(t.members, ("create_time",))
+    return report_plan.registrations(users, spine, start, end)
 
 
 # Ledger.
@@ -119,7 +119,7 @@ def daily_balances(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFA
     """Profit with opening and closing balances on the spine, from the whole ledger history."""
     t = Tables(spark, root)
     spine = segments.report_spine(segments.tenant_registry(t.members, end), start, end)
-    history = ledger.ledger_details(normalized_entries(t, None, end), t.members)
+    history = ledger.ledger_details(normalized_entries(t, None, end), ledger.user_dimension(t.members))
     return ledger.running_balances(ledger.daily_user_profit(history), spine)
 
 
@@ -135,8 +135,8 @@ def filter_recharges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _recharge_details(t: Tables, end) -> DataFrame:
-    return recharge.recharge_details(recharge.filter_recharges(stored.read_ledger(t.ledger, None, end)), t.members,
-                                     end)
+    users = ledger.user_dimension(t.members, recharge.CONTACT_COLUMNS)
+    return recharge.recharge_details(recharge.filter_recharges(stored.read_ledger(t.ledger, None, end)), users, end)
 
 
 def recharge_details(spark: SparkSession, root: str, end=DEFAULT_END) -> DataFrame:
@@ -271,7 +271,3 @@ def refresh_daily_report(spark: SparkSession, root: str, now: str = "2024-06-30
     table.write_batch(fresh, batch)
     return table.read(spark).select(*report_plan.REPORT_COLUMNS)
 
-
-def money_columns() -> dict[str, str]:
-    """Money columns of the report and their type, for exports."""
-    return {c: MONEY_SUM for c in report_plan.REPORT_COLUMNS if "money" in c or c.startswith("sumall_")}

@@ -95,31 +95,46 @@ def bull_payouts(net: DataFrame) -> DataFrame:
     )
 
 
+# Per tenant and day money of grab rows: (column, row condition, amount), as SQL.
+_REAL, _HOUSE = "is_real", "NOT is_real"
+_DEATH, _OTHER = "death_flag = 1", "death_flag <> 1"
+_MINE_PENALTY = f"type = {codes.GAME_MINE} AND billt_id = {codes.MINE_PENALTY}"
+_MINE_GRAB = f"type = {codes.GAME_MINE} AND billt_id = {codes.MINE_GRAB}"
+GRAB_MONEY_TERMS = [
+    ("lei_payout_money_death_in", f"{_MINE_PENALTY} AND {_REAL} AND {_DEATH}", "abs(bill_money)"),
+    ("lei_payout_money_other_in", f"{_MINE_PENALTY} AND {_REAL} AND {_OTHER}", "abs(bill_money)"),
+    ("lei_payout_money_death_out", f"{_MINE_PENALTY} AND {_HOUSE} AND {_DEATH}", "abs(bill_money)"),
+    ("lei_payout_money_other_out", f"{_MINE_PENALTY} AND {_HOUSE} AND {_OTHER}", "abs(bill_money)"),
+    ("lei_payout_real_total", f"{_MINE_PENALTY} AND {_REAL}", "abs(bill_money)"),
+    ("lei_payout_house_total", f"{_MINE_PENALTY} AND {_HOUSE}", "abs(bill_money)"),
+    ("lei_grab_money_death_in", f"{_MINE_GRAB} AND {_HOUSE} AND {_DEATH}", "money"),
+    ("lei_grab_money_other_in", f"{_MINE_GRAB} AND {_HOUSE} AND {_OTHER}", "money"),
+    ("lei_grab_money_out", f"{_MINE_GRAB} AND {_REAL}", "money"),
+    ("jin_grab_money_in", f"type = {codes.GAME_NO_GRAB} AND billt_id = {codes.NO_GRAB_GRAB} AND redb_is_real",
+     "money"),
+    ("reward_grab_money_in", f"billt_id = {codes.WELFARE_GRAB} AND {_HOUSE}", "money"),
+    ("reward_grab_money_out", f"billt_id = {codes.WELFARE_GRAB} AND {_REAL}", "money"),
+]
+MINE_PAYOUT_COLUMNS = [t[0] for t in GRAB_MONEY_TERMS[:6]]
+MINE_GRAB_COLUMNS = [t[0] for t in GRAB_MONEY_TERMS[6:9]]
+
+
+def grab_money_by_day(grab_rows: DataFrame, terms=GRAB_MONEY_TERMS, where: str | None = None) -> DataFrame:
+    """Mine penalties and grabs, no-grab grabs and welfare grabs per tenant and day, in one aggregation."""
+    rows = _on_packet_day(grab_rows if where is None else grab_rows.where(where))
+    aggs = [F.expr(f"CAST(coalesce(sum(CASE WHEN {cond} THEN {amount} END), 0) AS {MONEY_SUM}) AS {name}")
+            for name, cond, amount in terms]
+    return rows.groupBy(*TENANT_DAY).agg(*aggs)
+
+
 def mine_payouts(grab_rows: DataFrame) -> DataFrame:
     """Mine penalties per tenant and day by grabber segment and immunity, plus segment totals."""
-    rows = _on_packet_day(grab_rows.where((F.col("type") == codes.GAME_MINE) &
-                                          (F.col("billt_id") == codes.MINE_PENALTY)))
-    amount, real, death = F.abs(F.col("bill_money")), F.col("is_real"), F.col("death_flag") == 1
-    return rows.groupBy(*TENANT_DAY).agg(
-        _sum_when(real & death, amount).alias("lei_payout_money_death_in"),
-        _sum_when(real & ~death, amount).alias("lei_payout_money_other_in"),
-        _sum_when(~real & death, amount).alias("lei_payout_money_death_out"),
-        _sum_when(~real & ~death, amount).alias("lei_payout_money_other_out"),
-        _sum_when(real, amount).alias("lei_payout_real_total"),
-        _sum_when(~real, amount).alias("lei_payout_house_total"),
-    )
+    return grab_money_by_day(grab_rows, GRAB_MONEY_TERMS[:6], _MINE_PENALTY)
 
 
 def mine_grabs(grab_rows: DataFrame) -> DataFrame:
     """Money grabbed from mine packets per tenant and day, by grabber segment and immunity."""
-    rows = _on_packet_day(grab_rows.where((F.col("type") == codes.GAME_MINE) &
-                                          (F.col("billt_id") == codes.MINE_GRAB)))
-    amount, real, death = F.col("money"), F.col("is_real"), F.col("death_flag") == 1
-    return rows.groupBy(*TENANT_DAY).agg(
-        _sum_when(~real & death, amount).alias("lei_grab_money_death_in"),
-        _sum_when(~real & ~death, amount).alias("lei_grab_money_other_in"),
-        _sum_when(real, amount).alias("lei_grab_money_out"),
-    )
+    return grab_money_by_day(grab_rows, GRAB_MONEY_TERMS[6:9], _MINE_GRAB)
 
 
 def nograb_payouts(packet_rows: DataFrame) -> DataFrame:
@@ -132,19 +147,13 @@ def nograb_payouts(packet_rows: DataFrame) -> DataFrame:
 
 def nograb_grabs(grab_rows: DataFrame) -> DataFrame:
     """Money grabbed from real senders' no-grab packets per tenant and day."""
-    rows = grab_rows.where((F.col("type") == codes.GAME_NO_GRAB) & (F.col("billt_id") == codes.NO_GRAB_GRAB)
-                           & F.col("redb_is_real"))
-    return _on_packet_day(rows).groupBy(*TENANT_DAY).agg(money_sum("money").alias("jin_grab_money_in"))
+    term = GRAB_MONEY_TERMS[9]
+    return grab_money_by_day(grab_rows, [term], term[1])
 
 
 def welfare_grabs(grab_rows: DataFrame) -> DataFrame:
     """Welfare-packet money grabbed per tenant and day: house grabbers in, real grabbers out."""
-    rows = _on_packet_day(grab_rows.where(F.col("billt_id") == codes.WELFARE_GRAB))
-    real = F.col("is_real")
-    return rows.groupBy(*TENANT_DAY).agg(
-        _sum_when(~real, F.col("money")).alias("reward_grab_money_in"),
-        _sum_when(real, F.col("money")).alias("reward_grab_money_out"),
-    )
+    return grab_money_by_day(grab_rows, GRAB_MONEY_TERMS[10:], f"billt_id = {codes.WELFARE_GRAB}")
 
 
 GAME_METRICS = [("send_money", MONEY_SUM), ("grab_money", MONEY_SUM), ("send_count_user", "bigint"),
@@ -156,36 +165,28 @@ def game_stats(grab_rows: DataFrame, pairs=codes.GAME_VOLUME_PAIRS) -> DataFrame
     """Cross-segment game volume per tenant, day, game and segment from both roles.
 
     Each row is split into its sender role (in the sender's segment) and its
-    grabber role (in the grabber's).  Distinct counts go through one row per
-    (group, user) first, then plain counts.
+    grabber role (in the grabber's); sums and distinct counts then come from
+    one aggregation of the roles.
     """
-    cond = F.lit(False)
-    for game, billt in pairs:
-        cond = cond | ((F.col("type") == game) & (F.col("billt_id") == billt))
+    cond = " OR ".join(f"(type = {game} AND billt_id = {billt})" for game, billt in pairs)
     rows = _on_packet_day(grab_rows.where(cond))
-    roles = rows.select(
-        *TENANT_DAY, "type", F.col("money").alias("amount"), "redb_id", F.col("unique_id").alias("grab_key"),
-        F.inline(F.array(
-            F.struct(F.lit("send").alias("role"), segment_of(F.col("redb_is_real")).cast("int").alias("user_flag"),
-                     F.col("redb_user_id").alias("uid")),
-            F.struct(F.lit("grab").alias("role"), segment_of(F.col("is_real")).cast("int").alias("user_flag"),
-                     F.col("user_id").alias("uid")),
-        )),
-    )
+    roles = rows.selectExpr(
+        *TENANT_DAY, "type", "money AS amount", "redb_id", "unique_id AS grab_key",
+        "inline(array("
+        f"named_struct('send', true, 'user_flag', CASE WHEN redb_is_real THEN {codes.SEGMENT_REAL} "
+        f"ELSE {codes.SEGMENT_HOUSE} END, 'uid', redb_user_id), "
+        f"named_struct('send', false, 'user_flag', CASE WHEN is_real THEN {codes.SEGMENT_REAL} "
+        f"ELSE {codes.SEGMENT_HOUSE} END, 'uid', user_id)))")
     keys = TENANT_DAY + ["user_flag", "type"]
-    send, grab = F.col("role") == "send", F.col("role") == "grab"
-    money = roles.groupBy(*keys).agg(
-        _sum_when(send, F.col("amount")).alias("send_money"), _sum_when(grab, F.col("amount")).alias("grab_money"))
-    users = (roles.groupBy(*keys, "uid").agg(F.max(send).alias("s"), F.max(grab).alias("g"))
-             .groupBy(*keys).agg(F.count_if("s").alias("send_count_user"), F.count_if("g").alias("grab_count_user"),
-                                 F.count(F.lit(1)).alias("game_count_user")))
-    packets = (roles.where(send).select(*keys, "redb_id").distinct()
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("send_count")))
-    grabs_n = (roles.where(grab).select(*keys, "grab_key").distinct()
-               .groupBy(*keys).agg(F.count(F.lit(1)).alias("grab_count")))
-    out = money.join(users, keys, "left").join(packets, keys, "left").join(grabs_n, keys, "left")
-    return out.select(*TENANT_DAY_SEGMENT, "type", *[F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c)
-                                                      for c, t in GAME_METRICS])
+    out = roles.groupBy(*keys).agg(*[F.expr(e) for e in (
+        f"CAST(coalesce(sum(CASE WHEN send THEN amount END), 0) AS {MONEY_SUM}) AS send_money",
+        f"CAST(coalesce(sum(CASE WHEN NOT send THEN amount END), 0) AS {MONEY_SUM}) AS grab_money",
+        "count(DISTINCT CASE WHEN send THEN uid END) AS send_count_user",
+        "count(DISTINCT CASE WHEN NOT send THEN uid END) AS grab_count_user",
+        "count(DISTINCT CASE WHEN send THEN redb_id END) AS send_count",
+        "count(DISTINCT CASE WHEN NOT send THEN grab_key END) AS grab_count",
+        "count(DISTINCT uid) AS game_count_user")])
+    return out.select(*TENANT_DAY_SEGMENT, "type", *[c for c, _ in GAME_METRICS])
 
 
 def game_pivot(stats: DataFrame) -> DataFrame:
@@ -196,15 +197,13 @@ def game_pivot(stats: DataFrame) -> DataFrame:
     days = stats.select(*TENANT_DAY).distinct()
     grid = days.withColumn("user_flag", F.explode(F.array(*[F.lit(s) for s in codes.SEGMENTS])))
     joined = grid.join(wide, TENANT_DAY_SEGMENT, "left")
-    cols = []
-    for t in types:
-        prefix = codes.GAME_PREFIX[t]
-        for c, typ in GAME_METRICS:
-            cols.append(F.coalesce(F.col(f"{t}_{c}"), F.lit(0).cast(typ)).cast(typ).alias(f"{prefix}_{c}"))
-    return joined.select(*TENANT_DAY_SEGMENT, *cols)
+    cols = [f"CAST(coalesce(`{t}_{c}`, 0) AS {typ}) AS {codes.GAME_PREFIX[t]}_{c}"
+            for t in types for c, typ in GAME_METRICS]
+    return joined.selectExpr(*TENANT_DAY_SEGMENT, *cols)
 
 
 def mirror_payouts(bull: DataFrame, mine: DataFrame) -> DataFrame:
+    # ``mine`` may be any frame with the mine payout totals per tenant and day.
     """Bull and mine payouts spread over the three segments as paid and received money.
 
     Segment 1 gets (0, 0); segment 2 gets (x, y) and segment 3 (y, x), where

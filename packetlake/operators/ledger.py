@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from packetlake import codes
 from packetlake.operators.segments import TENANT, TENANT_DAY, TENANT_DAY_SEGMENT, is_real_flag, with_segments
 from packetlake.schemas import MONEY, MONEY_SUM
-from packetlake.sources.stored import valid_current_members
+from packetlake.sources.stored import pick_version, valid_rows
 
 WITHDRAWAL_REJECT_REASON = "bad_withdrawal_text"
 # Words removed from withdrawal entry texts before the amount is read: the
@@ -78,22 +78,37 @@ def normalize_withdrawals(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return kept, rejects
 
 
-def ledger_details(entries: DataFrame, members: DataFrame) -> DataFrame:
-    """Entries joined to their current user's segment flag and immunity flag.
+def user_dimension(members: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Current users of a tenant with their segment flag, immunity flag and ``extra`` columns.
 
-    ``entries`` are normalized ledger rows; ``members`` is the landed user
-    table.  The join is on tenant and user id; entries of unknown users drop
-    out.  The user side is one row per user, so at runtime adaptive execution
-    either broadcasts it (when its measured size is small) or splits the
-    partitions of hot users.
+    One row per user: the dimension side of every user join.  Only the
+    columns needed are carried through the version pick.
     """
-    users = valid_current_members(members).select(
+    cols = ["unique_id", "app_code", "owner_code", "user_id", "robot_flag", "innernum_flag", "death_flag",
+            "last_update_time", "landed_at"] + [c for c in extra if c not in ("create_time",)]
+    if "create_time" in extra:
+        cols.append("create_time")
+    current = pick_version(members.select(*cols), "unique_id", ["last_update_time", "landed_at"], latest=True)
+    return current.where(valid_rows(current)).select(
         *TENANT, "user_id", is_real_flag().alias("is_real"),
-        F.coalesce(F.col("death_flag"), F.lit(0)).cast("int").alias("death_flag"),
-    )
-    return entries.join(users, on=TENANT + ["user_id"], how="inner").select(
+        F.coalesce(F.col("death_flag"), F.lit(0)).cast("int").alias("death_flag"), *extra)
+
+
+def ledger_details(entries: DataFrame, users: DataFrame) -> DataFrame:
+    """Entries joined to their current user's segment flag and immunity flag.
+
+    ``entries`` are normalized ledger rows; ``users`` is a user dimension
+    (see ``user_dimension``), whose extra columns are carried along.  The join
+    is on tenant and user id; entries of unknown users drop out.  The user
+    side is one row per user, so at runtime adaptive execution either
+    broadcasts it (when its measured size is small) or splits the partitions
+    of hot users.
+    """
+    base = TENANT + ["user_id", "is_real", "death_flag"]
+    extra = [c for c in users.columns if c not in base and c not in entries.columns]
+    return entries.join(users.select(*base, *extra), on=TENANT + ["user_id"], how="inner").select(
         "unique_id", "app_code", "owner_code", "id", "user_id", "billt_id", "biz_id", "money", "intro",
-        "create_time", "is_real", "death_flag",
+        "create_time", "is_real", "death_flag", *extra,
     )
 
 
@@ -101,13 +116,24 @@ def _by_day(df: DataFrame) -> DataFrame:
     return df.withColumn("create_date", F.to_date("create_time"))
 
 
-def daily_activity(details: DataFrame) -> DataFrame:
-    """Distinct active, rewarded and commission-earning users per tenant, day and segment."""
-    per_user = (
-        with_segments(classify_ledger(_by_day(details)))
-        .groupBy(*TENANT_DAY_SEGMENT, "user_id")
-        .agg(F.max("is_active").alias("a"), F.max("is_reward").alias("r"), F.max("is_commision").alias("c"))
-    )
+def per_user_type(details: DataFrame) -> DataFrame:
+    """Money and entries per tenant, day, segment, user and entry type.
+
+    The one shuffle of the details that the activity, type, withdrawal and
+    profit metrics share; partial aggregation collapses each task's rows
+    first, so a dominant account sends one row per day and type per task.
+    Details hold one row per entry, so entries are counted as rows.
+    """
+    return (with_segments(_by_day(details)).groupBy(*TENANT_DAY_SEGMENT, "user_id", "billt_id")
+            .agg(money_sum("money").alias("m"), F.count(F.lit(1)).alias("n")))
+
+
+def activity_from(user_types: DataFrame, active=codes.ACTIVE_TYPES, reward=codes.REWARD_TYPES,
+                  commission=codes.COMMISSION_TYPES) -> DataFrame:
+    per_user = user_types.groupBy(*TENANT_DAY_SEGMENT, "user_id").agg(
+        F.max(F.col("billt_id").isin(list(active))).alias("a"),
+        F.max(F.col("billt_id").isin(list(reward))).alias("r"),
+        F.max(F.col("billt_id").isin(list(commission))).alias("c"))
     return per_user.groupBy(*TENANT_DAY_SEGMENT).agg(
         F.count_if("a").alias("active_user_count"),
         F.count_if("r").alias("reward_user_count"),
@@ -115,6 +141,29 @@ def daily_activity(details: DataFrame) -> DataFrame:
     )
 
 
+def by_type_from(user_types: DataFrame) -> DataFrame:
+    return user_types.groupBy(*TENANT_DAY_SEGMENT, "billt_id").agg(
+        money_sum("m").alias("money"),
+        F.count(F.lit(1)).alias("user_count"),
+        F.sum("n").cast("bigint").alias("entry_count"),
+    )
+
+
+def profit_from(user_types: DataFrame) -> DataFrame:
+    return user_types.groupBy(*TENANT_DAY_SEGMENT).agg(money_sum("m").alias("user_profit"))
+
+
+def withdrawals_from(by_type: DataFrame) -> DataFrame:
+    return by_type.where(F.col("billt_id") == codes.WITHDRAWAL_DONE).select(
+        *TENANT_DAY_SEGMENT, F.abs(F.col("money")).cast(MONEY_SUM).alias("cash_money"),
+        F.col("user_count").alias("cash_user_count"), F.col("entry_count").alias("cash_count"))
+
+
+def daily_activity(details: DataFrame) -> DataFrame:
+    """Distinct active, rewarded and commission-earning users per tenant, day and segment."""
+    return activity_from(per_user_type(details))
+
+
 def daily_user_profit(details: DataFrame) -> DataFrame:
     """Signed sum of all entries per tenant, day and segment, recharges and withdrawals included."""
     return with_segments(_by_day(details)).groupBy(*TENANT_DAY_SEGMENT).agg(money_sum("money").alias("user_profit"))
@@ -127,21 +176,8 @@ def approx_daily_active_users(details: DataFrame, rsd: float = 0.01) -> DataFram
 
 
 def ledger_by_type(details: DataFrame) -> DataFrame:
-    """Signed money, distinct users and distinct entries per tenant, day, segment and type.
-
-    Details hold one row per entry, so entries are counted as rows of the
-    per-user step.
-    """
-    per_user = (
-        with_segments(_by_day(details))
-        .groupBy(*TENANT_DAY_SEGMENT, "billt_id", "user_id")
-        .agg(money_sum("money").alias("m"), F.count(F.lit(1)).alias("n"))
-    )
-    return per_user.groupBy(*TENANT_DAY_SEGMENT, "billt_id").agg(
-        money_sum("m").alias("money"),
-        F.count("user_id").alias("user_count"),
-        F.sum("n").cast("bigint").alias("entry_count"),
-    )
+    """Signed money, distinct users and distinct entries per tenant, day, segment and type."""
+    return by_type_from(per_user_type(details))
 
 
 def ledger_type_pivot(by_type: DataFrame, types=codes.REPORTED_TYPES) -> DataFrame:
@@ -156,25 +192,14 @@ def ledger_type_pivot(by_type: DataFrame, types=codes.REPORTED_TYPES) -> DataFra
         .agg(F.first("money").alias("sumall"), F.first("user_count").alias("count"),
              F.first("entry_count").alias("count_id"))
     )
-    cols = []
-    for name, typ in (("sumall", MONEY_SUM), ("count_id", "bigint"), ("count", "bigint")):
-        for t in types:
-            cols.append(F.coalesce(F.col(f"{t}_{name}"), F.lit(0).cast(typ)).cast(typ).alias(f"{name}_{t}"))
-    return wide.select(*TENANT_DAY_SEGMENT, *cols)
+    cols = [f"CAST(coalesce(`{t}_{name}`, 0) AS {typ}) AS {name}_{t}"
+            for name, typ in (("sumall", MONEY_SUM), ("count_id", "bigint"), ("count", "bigint")) for t in types]
+    return wide.selectExpr(*TENANT_DAY_SEGMENT, *cols)
 
 
 def daily_withdrawals(details: DataFrame) -> DataFrame:
     """Completed withdrawals per tenant, day and segment: money, users and requests."""
-    per_user = (
-        with_segments(_by_day(details.where(F.col("billt_id") == codes.WITHDRAWAL_DONE)))
-        .groupBy(*TENANT_DAY_SEGMENT, "user_id")
-        .agg(money_sum("money").alias("m"), F.count(F.lit(1)).alias("n"))
-    )
-    return per_user.groupBy(*TENANT_DAY_SEGMENT).agg(
-        F.abs(money_sum("m")).cast(MONEY_SUM).alias("cash_money"),
-        F.count("user_id").alias("cash_user_count"),
-        F.sum("n").cast("bigint").alias("cash_count"),
-    )
+    return withdrawals_from(by_type_from(per_user_type(details.where(F.col("billt_id") == codes.WITHDRAWAL_DONE))))
 
 
 def manual_adjustments(details: DataFrame) -> DataFrame:

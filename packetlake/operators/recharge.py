@@ -12,10 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetlake import codes
-from packetlake.operators.ledger import money_sum, zero_money
+from packetlake.schemas import MONEY_SUM
 from packetlake.operators.ordinal import ordinal_within
-from packetlake.operators.segments import TENANT, TENANT_DAY_SEGMENT, is_real_flag, segment_of, with_segments
-from packetlake.sources.stored import valid_current_members
+from packetlake.operators.segments import TENANT, TENANT_DAY_SEGMENT, segment_of, with_segments
 from packetlake.sources.tables import in_day_range
 
 CHANNEL_SUFFIX = {codes.RECHARGE_ONLINE: 1, codes.RECHARGE_BANK_CARD: 2, codes.RECHARGE_MANUAL: 3}
@@ -26,12 +25,17 @@ def filter_recharges(entries: DataFrame, types=codes.RECHARGE_TYPES) -> DataFram
     return entries.where(F.col("billt_id").isin(list(types)))
 
 
-def recharge_details(recharges: DataFrame, members: DataFrame, end=None) -> DataFrame:
-    """Recharges before ``end`` joined to their current user's segment and contact fields."""
-    users = valid_current_members(members).select(
-        *TENANT, "user_id", is_real_flag().alias("is_real"), "nick", "mobile", "invitecode")
+CONTACT_COLUMNS = ("nick", "mobile", "invitecode")
+
+
+def recharge_details(recharges: DataFrame, users: DataFrame, end=None) -> DataFrame:
+    """Recharges before ``end`` joined to their current user's segment and contact fields.
+
+    ``users`` is a user dimension carrying the contact columns.
+    """
     rows = recharges.where(in_day_range("create_time", None, end))
-    return rows.join(users, on=TENANT + ["user_id"], how="inner").select(
+    return rows.join(users.select(*TENANT, "user_id", "is_real", *CONTACT_COLUMNS), on=TENANT + ["user_id"],
+                     how="inner").select(
         "unique_id", "app_code", "owner_code", "id", "user_id", "billt_id", "money", "create_time", "is_real",
         "nick", "mobile", "invitecode",
     )
@@ -45,41 +49,35 @@ def rank_recharges(details: DataFrame, start, end) -> DataFrame:
 
 def _per_user(ranked: DataFrame) -> DataFrame:
     """Step one of the daily recharge metrics: one row per group and user."""
-    rank = F.col("rank")
-    money = F.col("money")
-    aggs = [F.count(F.lit(1)).alias("n"), money_sum(money).alias("m"),
-            F.count_if(rank == 1).alias("n_first"), money_sum(F.when(rank == 1, money)).alias("m_first"),
-            F.count_if(rank == 2).alias("n_second"), money_sum(F.when(rank == 2, money)).alias("m_second"),
-            F.count_if(rank >= 2).alias("n_renewal"), money_sum(F.when(rank >= 2, money)).alias("m_renewal")]
+    money = f"CAST(sum(money) AS {MONEY_SUM})"
+    aggs = ["count(1) AS n", f"{money} AS m"]
+    for name, cond in (("first", "`rank` = 1"), ("second", "`rank` = 2"), ("renewal", "`rank` >= 2")):
+        aggs += [f"count_if({cond}) AS n_{name}", f"CAST(sum(CASE WHEN {cond} THEN money END) AS {MONEY_SUM}) AS m_{name}"]
     for t, s in CHANNEL_SUFFIX.items():
-        is_t = F.col("billt_id") == t
-        aggs += [F.count_if(is_t).alias(f"n_{s}"), money_sum(F.when(is_t, money)).alias(f"m_{s}")]
+        aggs += [f"count_if(billt_id = {t}) AS n_{s}",
+                 f"CAST(sum(CASE WHEN billt_id = {t} THEN money END) AS {MONEY_SUM}) AS m_{s}"]
     return (with_segments(ranked.withColumn("create_date", F.to_date("create_time")))
-            .groupBy(*TENANT_DAY_SEGMENT, "user_id").agg(*aggs))
-
-
-def _total(col: str) -> Column:
-    return F.coalesce(F.sum(col), F.lit(0)).cast("bigint")
-
-
-def _money(col: str) -> Column:
-    return F.coalesce(money_sum(col), zero_money())
+            .groupBy(*TENANT_DAY_SEGMENT, "user_id").agg(*[F.expr(a) for a in aggs]))
 
 
 def recharge_metrics(ranked: DataFrame) -> DataFrame:
     """All daily recharge metrics per tenant, day and segment in one two-step aggregation."""
+    def total(c):
+        return f"CAST(coalesce(sum({c}), 0) AS bigint)"
+
+    def money(c):
+        return f"CAST(coalesce(sum({c}), 0) AS {MONEY_SUM})"
+
     aggs = [
-        F.count(F.lit(1)).alias("recharge_user_count"), _total("n").alias("recharge_count"),
-        _money("m").alias("recharge_money"),
-        _total("n_first").alias("first_recharge_count"), _total("n_second").alias("second_recharge_count"),
-        _total("n_renewal").alias("renewal_recharge_count"),
-        _money("m_first").alias("first_recharge_money"), _money("m_second").alias("second_recharge_money"),
-        _money("m_renewal").alias("renewal_recharge_money"),
+        "count(1) AS recharge_user_count", f"{total('n')} AS recharge_count", f"{money('m')} AS recharge_money",
+        f"{total('n_first')} AS first_recharge_count", f"{total('n_second')} AS second_recharge_count",
+        f"{total('n_renewal')} AS renewal_recharge_count", f"{money('m_first')} AS first_recharge_money",
+        f"{money('m_second')} AS second_recharge_money", f"{money('m_renewal')} AS renewal_recharge_money",
     ]
     for s in CHANNEL_SUFFIX.values():
-        aggs += [F.count_if(F.col(f"n_{s}") > 0).alias(f"recharge_user_count_{s}"),
-                 _total(f"n_{s}").alias(f"recharge_count_{s}"), _money(f"m_{s}").alias(f"recharge_money_{s}")]
-    return _per_user(ranked).groupBy(*TENANT_DAY_SEGMENT).agg(*aggs)
+        aggs += [f"count_if(n_{s} > 0) AS recharge_user_count_{s}", f"{total(f'n_{s}')} AS recharge_count_{s}",
+                 f"{money(f'm_{s}')} AS recharge_money_{s}"]
+    return _per_user(ranked).groupBy(*TENANT_DAY_SEGMENT).agg(*[F.expr(a) for a in aggs])
 
 
 TOTAL_COLUMNS = ["recharge_user_count", "recharge_count", "recharge_money"]

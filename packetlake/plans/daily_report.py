@@ -10,6 +10,7 @@ the spine is left-joined to them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,11 @@ from pyspark.sql.window import Window
 
 from packetlake import codes
 from packetlake.operators import games, ledger, recharge
-from packetlake.operators.segments import (TENANT, TENANT_DAY, TENANT_DAY_SEGMENT, densify, is_real_flag,
-                                           report_spine, tenant_registry, with_segments)
+from packetlake.operators.segments import (TENANT, TENANT_DAY, TENANT_DAY_SEGMENT, report_spine, tenant_registry,
+                                           with_segments)
 from packetlake.schemas import MONEY_SUM
-from packetlake.sources.stored import read_ledger, stored_grabs, stored_packets, valid_current_members
+from packetlake.session import materialize
+from packetlake.sources.stored import read_ledger, stored_grabs, stored_packets
 from packetlake.sources.tables import as_date, in_day_range
 
 BIGINT = "bigint"
@@ -69,14 +71,11 @@ def _money_type(name: str) -> str:
     return BIGINT if ("count" in name) else MONEY_SUM
 
 
-def platform_money_flow_columns() -> dict[str, Column]:
-    """``platform_money_in`` and ``platform_money_out`` from report columns (33 terms)."""
+def platform_money_flow_sql() -> dict[str, str]:
+    """SQL of ``platform_money_in`` and ``platform_money_out`` over report columns (33 terms)."""
     def total(types, terms):
-        parts = [F.abs(F.col(f"sumall_{t}")) for t in types] + [F.col(c) for c in terms]
-        expr = parts[0]
-        for p in parts[1:]:
-            expr = expr + p
-        return expr.cast(MONEY_SUM)
+        parts = [f"abs(sumall_{t})" for t in types] + list(terms)
+        return f"CAST({' + '.join(parts)} AS {MONEY_SUM})"
     return {"platform_money_in": total(MONEY_IN_TYPES, MONEY_IN_TERMS),
             "platform_money_out": total(MONEY_OUT_TYPES, MONEY_OUT_TERMS)}
 
@@ -99,85 +98,130 @@ def _day_before(value) -> Column:
     return F.date_sub(as_date(value), 1)
 
 
-def registrations(members: DataFrame, spine: DataFrame, start, end) -> DataFrame:
-    """New and cumulative registered users on the spine (history before start included)."""
-    users = (valid_current_members(members).where(in_day_range("create_time", None, end))
-             .select(*TENANT, "user_id", F.to_date("create_time").alias("create_date"),
-                     is_real_flag().alias("is_real")))
-    seg = with_segments(users)
+def registrations(users: DataFrame, spine: DataFrame, start, end, history: DataFrame | None = None) -> DataFrame:
+    """New and cumulative registered users on the spine.
+
+    ``users`` is a user dimension with ``create_time``.  Without ``history``
+    the cumulative count starts from the first user; with a stored report it
+    continues from the count of the day before ``start``.
+    """
+    lower = None if history is None else start
+    rows = (users.where(in_day_range("create_time", lower, end))
+            .select(*TENANT, "user_id", F.to_date("create_time").alias("create_date"), "is_real"))
+    seg = with_segments(rows)
     daily = seg.groupBy(*TENANT_DAY_SEGMENT).agg(F.count_distinct("user_id").alias("regi_user_count"))
     firsts = (seg.groupBy(*TENANT, "user_flag", "user_id").agg(F.min("create_date").alias("create_date"))
               .groupBy(*TENANT_DAY_SEGMENT).agg(F.count(F.lit(1)).alias("new_users")))
     grid = spine.select(*TENANT_DAY_SEGMENT).withColumn("on_spine", F.lit(True))
     days = (grid.withColumn("new_users", F.lit(0).cast(BIGINT))
             .unionByName(firsts.withColumn("on_spine", F.lit(False)))
-            .groupBy(*TENANT_DAY_SEGMENT).agg(F.sum("new_users").alias("new_users"), F.max("on_spine").alias("on_spine")))
+            .groupBy(*TENANT_DAY_SEGMENT)
+            .agg(F.sum("new_users").alias("new_users"), F.max("on_spine").alias("on_spine")))
+    if history is not None:
+        opening = (history.where(F.col("create_date") == _day_before(start))
+                   .select(*TENANT, "user_flag", F.col("regi_user_count_all").alias("opening")))
+        days = days.join(opening, TENANT + ["user_flag"], "left")
+    else:
+        days = days.withColumn("opening", F.lit(0).cast(BIGINT))
     w = Window.partitionBy(*TENANT, "user_flag").orderBy("create_date").rowsBetween(Window.unboundedPreceding, 0)
-    cumulative = days.withColumn("regi_user_count_all", F.sum("new_users").over(w).cast(BIGINT)).where("on_spine")
+    cumulative = days.withColumn(
+        "regi_user_count_all",
+        (F.sum("new_users").over(w) + F.coalesce(F.col("opening"), F.lit(0))).cast(BIGINT)).where("on_spine")
     return (cumulative.join(daily, TENANT_DAY_SEGMENT, "left")
             .select(*TENANT_DAY_SEGMENT,
                     F.coalesce("regi_user_count", F.lit(0)).cast(BIGINT).alias("regi_user_count"),
                     "regi_user_count_all"))
 
 
+def assemble(spine: DataFrame, tds: list[tuple[DataFrame, list[str]]],
+             td: list[tuple[DataFrame, list[str]]]) -> DataFrame:
+    """The spine with every metric column; missing metrics are 0.
+
+    ``tds`` frames are keyed by tenant, day and segment, ``td`` frames by
+    tenant and day (their values repeat on all three segments).  All frames
+    are stacked with one column set and folded into one row per key with a
+    single aggregation, then joined to the spine once: one shuffle of small
+    rows instead of a chain of joins.  Wide projections are written as SQL
+    expressions, which Spark parses in one call each.
+    """
+    columns = [c for _, cols in tds + td for c in cols]
+    segments = "explode(array(" + ", ".join(str(s) for s in codes.SEGMENTS) + ")) AS user_flag"
+
+    def part(frame: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
+        own = set(cols)
+        values = [f"`{c}`" if c in own else f"CAST(NULL AS {_money_type(c)}) AS `{c}`" for c in columns]
+        return frame.selectExpr(*keys, *values)
+
+    parts = [part(f, cols, TENANT_DAY_SEGMENT) for f, cols in tds]
+    parts += [part(f, cols, TENANT_DAY + [segments]) for f, cols in td]
+    stacked = reduce(DataFrame.union, parts)
+    folded = stacked.groupBy(*TENANT_DAY_SEGMENT).agg(*[F.expr(f"max(`{c}`) AS `{c}`") for c in columns])
+    joined = spine.join(folded, TENANT_DAY_SEGMENT, "left")
+    return joined.selectExpr(*TENANT_DAY_SEGMENT, *[
+        f"CAST(coalesce(`{c}`, 0) AS {_money_type(c)}) AS `{c}`" for c in columns])
+
+
 def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = None) -> DataFrame:
     """The daily report for days ``[start, end)``.
 
     Without ``history`` the running totals (registered users, balances) are
     computed from all earlier rows of the tables.  With ``history``, a stored
-    report, they continue from its last day before ``start``, so only the
-    range is read from the ledger.
+    report, they continue from its day before ``start``, so balances read only
+    the range of the ledger (recharge ranks still read all earlier recharges).
+
+    Three inputs feed many aggregates: the user dimension, the ledger details
+    and the grab details.  Each is written once below the session's shared
+    checkpoint folder and read back, so every aggregate reads it instead of
+    recomputing its shuffles, and a lost executor costs a re-read, not a
+    recompute.
     """
+    users = materialize(ledger.user_dimension(tables.members, recharge.CONTACT_COLUMNS + ("create_time",)),
+                        "report_users")
     spine = report_spine(tenant_registry(tables.members, end), start, end)
-    history_day = _day_before(start)
     window_start = F.to_timestamp(as_date(start)) - F.expr("INTERVAL 1 HOUR")
     window_end = F.to_timestamp(as_date(end))
 
-    # Ledger entries: the range, and (for balances) everything before it.
-    # Recharge ranks always need all history before the end.
-    history_entries = read_ledger(tables.ledger, None, end)
-    entries = history_entries if history is None else read_ledger(tables.ledger, start, end)
-    all_entries, _ = ledger.normalize_withdrawals(entries)
-    all_details = ledger.ledger_details(all_entries, tables.members)
-    in_range = F.col("create_time") >= F.to_timestamp(as_date(start))
-    details = all_details.where(in_range)
+    # Ledger details: the range, and without history everything before it too.
+    lower = None if history is None else start
+    entries, _ = ledger.normalize_withdrawals(read_ledger(tables.ledger, lower, end))
+    all_details = materialize(ledger.ledger_details(entries, users), "report_ledger_details")
+    details = all_details.where(F.col("create_time") >= F.to_timestamp(as_date(start)))
 
-    # Registrations.
-    if history is None:
-        regs = registrations(tables.members, spine, start, end)
-    else:
-        regs = _registrations_from_history(tables.members, spine, start, end, history)
+    regs = registrations(users, spine, start, end, history)
 
-    # Balances.
-    profit = ledger.daily_user_profit(all_details)
+    # One shared aggregate per user and type feeds activity, types, withdrawals and profit.
+    all_user_types = ledger.per_user_type(all_details)
+    user_types = all_user_types.where(F.col("create_date") >= as_date(start))
+    by_type = ledger.by_type_from(user_types)
+    pivot = ledger.ledger_type_pivot(by_type)
+    cash = ledger.withdrawals_from(by_type)
+    activity = ledger.activity_from(user_types)
     opening = None
     if history is not None:
-        opening = (history.where(F.col("create_date") == history_day)
+        opening = (history.where(F.col("create_date") == _day_before(start))
                    .select(*TENANT, "user_flag", F.col("final_balance").alias("opening_balance")))
-    balances = ledger.running_balances(profit, spine, opening)
-    activity = ledger.daily_activity(details)
-    by_type = ledger.ledger_by_type(details)
-    pivot = ledger.ledger_type_pivot(by_type)
-    cash = ledger.daily_withdrawals(details)
+    balances = ledger.running_balances(ledger.profit_from(all_user_types), spine, opening)
     adjust = ledger.manual_adjustments(details)
 
-    # Recharges: all history before the end is needed for ranks.
-    recharges = recharge.filter_recharges(history_entries)
-    ranked = recharge.rank_recharges(recharge.recharge_details(recharges, tables.members, end), start, end)
-    recharges_daily = recharge.recharge_metrics(ranked)
+    # Recharges: ranks need every recharge before the end.
+    if history is None:
+        recharge_rows = all_details.where(F.col("billt_id").isin(list(codes.RECHARGE_TYPES))).select(
+            "unique_id", "app_code", "owner_code", "id", "user_id", "billt_id", "money", "create_time", "is_real",
+            *recharge.CONTACT_COLUMNS)
+    else:
+        recharge_rows = recharge.recharge_details(
+            recharge.filter_recharges(read_ledger(tables.ledger, None, end)), users, end)
+    recharges_daily = recharge.recharge_metrics(recharge.rank_recharges(recharge_rows, start, end))
 
     # Games.
     packets = stored_packets(tables.packets, window_start, window_end)
     grabs = stored_grabs(tables.grabs, window_start, window_end)
     packet_rows = games.packet_details(packets, details)
-    grab_rows = games.grab_details(packet_rows, grabs, details)
+    grab_rows = materialize(games.grab_details(packet_rows, grabs, details), "report_grab_details")
     bull = games.bull_payouts(games.bull_net_per_grab(grab_rows))
-    mine = games.mine_payouts(grab_rows)
-    mirror = games.mirror_payouts(bull, mine)
-    mine_grab = games.mine_grabs(grab_rows)
+    grab_money = games.grab_money_by_day(grab_rows)
+    mirror = games.mirror_payouts(bull, grab_money)
     nograb_out = games.nograb_payouts(packet_rows)
-    nograb_in = games.nograb_grabs(grab_rows)
-    welfare = games.welfare_grabs(grab_rows)
     game = games.game_pivot(games.game_stats(grab_rows))
 
     tds = [
@@ -194,45 +238,19 @@ def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = N
     ]
     td = [
         (bull, ["niu_payout_money_in", "niu_payout_money_out"]),
-        (mine, ["lei_payout_money_death_in", "lei_payout_money_other_in", "lei_payout_money_death_out",
-                "lei_payout_money_other_out"]),
-        (mine_grab, ["lei_grab_money_death_in", "lei_grab_money_other_in", "lei_grab_money_out"]),
+        (grab_money, ["lei_payout_money_death_in", "lei_payout_money_other_in", "lei_payout_money_death_out",
+                      "lei_payout_money_other_out", "lei_grab_money_death_in", "lei_grab_money_other_in",
+                      "lei_grab_money_out", "jin_grab_money_in", "reward_grab_money_in", "reward_grab_money_out"]),
         (nograb_out, ["jin_payout_money_out"]),
-        (nograb_in, ["jin_grab_money_in"]),
-        (welfare, ["reward_grab_money_in", "reward_grab_money_out"]),
         (adjust, ADJUSTMENT_COLUMNS),
     ]
-    report = spine
-    for frame, cols in tds:
-        report = densify(report, frame.select(*TENANT_DAY_SEGMENT, *cols), TENANT_DAY_SEGMENT,
-                         {c: _money_type(c) for c in cols})
-    for frame, cols in td:
-        report = densify(report, frame.select(*TENANT_DAY, *cols), TENANT_DAY, {c: _money_type(c) for c in cols})
-    key = F.md5(F.concat(F.col("app_code"), F.col("owner_code"), F.date_format("create_date", "yyyy-MM-dd"),
-                         F.col("user_flag").cast("string")))
-    report = report.withColumn("id", key).withColumns(platform_money_flow_columns())
+    report = assemble(spine, tds, td)
+    key = "md5(concat(app_code, owner_code, date_format(create_date, 'yyyy-MM-dd'), CAST(user_flag AS string))) AS id"
+    flow = [f"{sql} AS {name}" for name, sql in platform_money_flow_sql().items()]
+    report = report.selectExpr("*", key, *flow)
     return report.select(*REPORT_COLUMNS)
 
 
-def _registrations_from_history(members, spine, start, end, history: DataFrame) -> DataFrame:
-    """Registrations of the range continued from the stored cumulative count of the day before."""
-    users = (valid_current_members(members).where(in_day_range("create_time", start, end))
-             .select(*TENANT, "user_id", F.to_date("create_time").alias("create_date"),
-                     is_real_flag().alias("is_real")))
-    daily = with_segments(users).groupBy(*TENANT_DAY_SEGMENT).agg(
-        F.count_distinct("user_id").alias("regi_user_count"))
-    opening = (history.where(F.col("create_date") == _day_before(start))
-               .select(*TENANT, "user_flag", F.col("regi_user_count_all").alias("opening")))
-    w = Window.partitionBy(*TENANT, "user_flag").orderBy("create_date").rowsBetween(Window.unboundedPreceding, 0)
-    grid = spine.join(daily, TENANT_DAY_SEGMENT, "left").join(opening, TENANT + ["user_flag"], "left")
-    return grid.select(
-        *TENANT_DAY_SEGMENT,
-        F.coalesce("regi_user_count", F.lit(0)).cast(BIGINT).alias("regi_user_count"),
-        (F.coalesce(F.col("opening"), F.lit(0)) +
-         F.sum(F.coalesce("regi_user_count", F.lit(0))).over(w)).cast(BIGINT).alias("regi_user_count_all"),
-    )
-
-
 def refresh_window(now) -> tuple[date, date]:
     """Days a scheduled run recomputes: from the day of ``now - 31 min`` to the day after ``now``."""
     if isinstance(now, str):

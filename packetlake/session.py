@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings applied by every job.  All are session-level and safe to
 # set on a running session.
@@ -67,3 +67,17 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared root for one run of the job ``name``."""
     return f"{shared_root(spark)}/packetlake/{name}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Writes ``df`` as Parquet to a fresh folder below the shared root and reads it back.
+
+    Used for intermediates that several aggregates read: they are computed
+    once, the lineage is cut (a lost executor costs a re-read, not a
+    recompute), and the file sizes give adaptive execution real statistics
+    for its join choices.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
