@@ -264,7 +264,11 @@ def refresh_daily_report(spark: SparkSession, root: str, now: str = "2024-06-30
     stored_report = table.read(spark)
     history = None
     if stored_report is not None:
-        history = stored_report.where(F.col("create_date") < as_date(start))
+        # Continue the running totals only from a stored day just before the window;
+        # otherwise recompute them from all history.
+        prior = stored_report.where(F.col("create_date") == F.date_sub(as_date(start), 1))
+        if prior.limit(1).count() > 0:
+            history = stored_report.where(F.col("create_date") < as_date(start))
     fresh = report_plan.daily_report(_inputs(t), start, end, history=history)
     log = table.log(spark)
     batch = 0 if log is None else (log.agg(F.max("batch")).first()[0] + 1)
