@@ -9,9 +9,8 @@ shared checkpoint folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from packetlake import codes
+from packetlake import codes, schemas
 from packetlake.jobs.common import Tables
 from packetlake.session import run_folder
 from packetlake.sources import stored
@@ -91,6 +90,24 @@ def stream_ingest_users(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, ingest.users_table(paths), MEMBER_NAMES)
 
 
+def _ingest_table(spark: SparkSession, root: str, event: str, columns) -> DataFrame:
+    Tables(spark, root)
+    paths = _paths(spark, f"stream_ingest_{event}")
+    ingest.ingest_table(ingest.file_message_stream(spark, root), paths, event, columns)
+    table = ingest.KeyedTable(paths.table(event), "unique_id", ingest.messages.BROKER_ORDER, keep="last")
+    return _read(spark, table, [n for n, _ in columns])
+
+
+def stream_ingest_packets(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed packet table kept from packet messages: the last message per key wins."""
+    return _ingest_table(spark, root, codes.EVENT_PACKETS, schemas.PACKET_COLUMNS)
+
+
+def stream_ingest_grabs(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed grab table kept from grab messages: the last message per key wins."""
+    return _ingest_table(spark, root, codes.EVENT_GRABS, schemas.GRAB_COLUMNS)
+
+
 def stream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch row count, offset range per partition and duration of the ledger stream."""
     Tables(spark, root)
@@ -106,7 +123,3 @@ def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
     ingest.dedupe_ledger(ingest.file_message_stream(spark, root), paths)
     return spark.read.parquet(paths.table("kept")).drop("batch").select(*ingest.DEDUPE_OUTPUT)
 
-
-def stream_counts(df: DataFrame) -> DataFrame:
-    """Rows per topic, a quick check of what a stream wrote."""
-    return df.groupBy("topic").agg(F.count(F.lit(1)).alias("rows"))

@@ -104,6 +104,24 @@ def ingest_ledger(stream: DataFrame, paths: StreamPaths, recharges: bool = False
     run_until_caught_up(stream.where(F.col("topic") == codes.EVENT_LEDGER), paths, handle, name)
 
 
+def ingest_table(stream: DataFrame, paths: StreamPaths, event: str, columns: list[tuple[str, str]],
+                 name: str = "table_ingest") -> None:
+    """Keeps a keyed table of one landed table (packets, grabs, ...) from its messages.
+
+    The last message per ``unique_id`` in broker order wins.
+    """
+    table = KeyedTable(paths.table(event), "unique_id", messages.BROKER_ORDER, keep="last")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        rows, rejects = messages.parse_messages(batch, columns)
+        _write_rejects(rejects, paths, batch_id)
+        table.write_batch(messages.keep_event(rows, event), batch_id)
+        batch.unpersist()
+
+    run_until_caught_up(stream.where(F.col("topic") == event), paths, handle, name)
+
+
 def ingest_cdc(stream: DataFrame, paths: StreamPaths, app_code: str = codes.DEFAULT_APP_CODE,
                table: str = codes.EVENT_LEDGER, name: str = "cdc_ingest") -> None:
     """Applies insert and update envelopes of one table to a keyed table; deletes and DDL are ignored."""
