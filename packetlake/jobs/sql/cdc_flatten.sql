@@ -1,5 +1,6 @@
 WITH env AS (
-  SELECT topic, "partition", "offset", value FROM cdc_messages WHERE CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END
+  SELECT * FROM (SELECT topic, "partition", "offset", CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN value END END AS value FROM cdc_messages) c
+  WHERE value IS NOT NULL
 ),
 kept AS (
   SELECT * FROM env WHERE value->>'table' = 'sk_bill' AND coalesce(TRY_CAST(value->>'isDdl' AS BOOLEAN), false) = false
