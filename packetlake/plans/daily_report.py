@@ -10,7 +10,6 @@ the spine is left-joined to them.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -141,24 +140,26 @@ def assemble(spine: DataFrame, tds: list[tuple[DataFrame, list[str]]],
     tenant and day (their values repeat on all three segments).  All frames
     are stacked with one column set and folded into one row per key with a
     single aggregation, then joined to the spine once: one shuffle of small
-    rows instead of a chain of joins.  Wide projections are written as SQL
-    expressions, which Spark parses in one call each.
+    rows instead of a chain of joins.  The whole step is one SQL statement
+    over the frames, so Spark analyzes it once.
     """
     columns = [c for _, cols in tds + td for c in cols]
+    keys = ", ".join(TENANT_DAY_SEGMENT)
     segments = "explode(array(" + ", ".join(str(s) for s in codes.SEGMENTS) + ")) AS user_flag"
-
-    def part(frame: DataFrame, cols: list[str], keys: list[str]) -> DataFrame:
+    frames, parts = {"spine": spine}, []
+    for i, (frame, cols) in enumerate(tds + td):
+        name = f"m{i}"
+        frames[name] = frame
         own = set(cols)
-        values = [f"`{c}`" if c in own else f"CAST(NULL AS {_money_type(c)}) AS `{c}`" for c in columns]
-        return frame.selectExpr(*keys, *values)
-
-    parts = [part(f, cols, TENANT_DAY_SEGMENT) for f, cols in tds]
-    parts += [part(f, cols, TENANT_DAY + [segments]) for f, cols in td]
-    stacked = reduce(DataFrame.union, parts)
-    folded = stacked.groupBy(*TENANT_DAY_SEGMENT).agg(*[F.expr(f"max(`{c}`) AS `{c}`") for c in columns])
-    joined = spine.join(folded, TENANT_DAY_SEGMENT, "left")
-    return joined.selectExpr(*TENANT_DAY_SEGMENT, *[
-        f"CAST(coalesce(`{c}`, 0) AS {_money_type(c)}) AS `{c}`" for c in columns])
+        values = ", ".join(f"`{c}`" if c in own else f"CAST(NULL AS {_money_type(c)}) AS `{c}`" for c in columns)
+        key_sql = keys if i < len(tds) else f"{', '.join(TENANT_DAY)}, {segments}"
+        parts.append(f"SELECT {key_sql}, {values} FROM {{{name}}}")
+    folded = ", ".join(f"max(`{c}`) AS `{c}`" for c in columns)
+    filled = ", ".join(f"CAST(coalesce(f.`{c}`, 0) AS {_money_type(c)}) AS `{c}`" for c in columns)
+    on = " AND ".join(f"s.{k} = f.{k}" for k in TENANT_DAY_SEGMENT)
+    sql = (f"SELECT {', '.join('s.' + k for k in TENANT_DAY_SEGMENT)}, {filled} FROM {{spine}} s LEFT JOIN "
+           f"(SELECT {keys}, {folded} FROM ({' UNION ALL '.join(parts)}) u GROUP BY {keys}) f ON {on}")
+    return spine.sparkSession.sql(sql, **frames)
 
 
 def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = None) -> DataFrame:

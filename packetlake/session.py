@@ -50,17 +50,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream progress.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  Jobs that write keyed tables, rejects or
-    stream checkpoints place them below it.
+    ``SparkContext.setCheckpointDir``).  When the session names none, the
+    session's warehouse folder (``spark.sql.warehouse.dir``), which a cluster
+    also keeps on shared storage, is used instead.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: jobs that write tables or stream "
-            "progress need a shared folder; set it on the session or cluster"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir", None)
+    if not root:
+        raise RuntimeError("no shared folder: set spark.checkpoint.dir on the session or cluster")
     return root.rstrip("/")
 
 
