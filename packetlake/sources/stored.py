@@ -3,14 +3,15 @@
 Landed tables may hold repeated rows and several versions of one key.  Facts
 (ledger, packets, grabs) keep their first landed version: a stored fact never
 changes.  Dimensions (users, withdrawal requests, recharge orders) keep their
-latest version.  Both reductions are one hash-partitioned aggregation on the key
-with a partial (map-side) step, so repeated rows collapse before the shuffle.
+latest version.  Both reductions are one hash-partitioned shuffle on the key
+with a per-key row pick; repeated rows collapse before the shuffle.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from packetlake.sources.tables import in_day_range, in_time_range
 
@@ -19,13 +20,19 @@ def pick_version(df: DataFrame, key: str, order: list[str], latest: bool) -> Dat
     """One row per ``key``: the row with the least (or greatest) ``order`` values.
 
     Ties on ``order`` fall to the remaining columns, so the pick is
-    deterministic, and rows equal in all columns count once.  Nulls sort first.
+    deterministic, and rows equal in all columns count once.  Nulls sort
+    first.  Written as ``row_number() = 1`` per key: rows are hash-partitioned
+    on the key and sorted in parallel on the reduce side, and Spark's group
+    limit keeps only each map partition's best row per key before the
+    shuffle, so repeated rows collapse early.  Keys hold a few versions each,
+    so no group is large.
     """
     cols = df.columns
     rest = [c for c in cols if c != key and c not in order]
-    packed = F.struct(*[F.col(f"`{c}`") for c in order + rest])
-    best = F.max(packed) if latest else F.min(packed)
-    return df.groupBy(key).agg(best.alias("_v")).select(key, "_v.*").select(*[f"`{c}`" for c in cols])
+    ordering = [F.col(f"`{c}`").desc_nulls_last() if latest else F.col(f"`{c}`").asc_nulls_first()
+                for c in order + rest]
+    ranked = df.withColumn("_version", F.row_number().over(Window.partitionBy(key).orderBy(*ordering)))
+    return ranked.where(F.col("_version") == 1).drop("_version")
 
 
 def valid_rows(df: DataFrame, user_col: str = "user_id") -> Column:
