@@ -53,10 +53,12 @@ def _load_slices(spark: SparkSession, name: str, slices: DataFrame, rows: DataFr
 
 
 def latest_watermark(spark: SparkSession, root: str) -> DataFrame:
+    """Per extraction feed, the end of its latest successful slice."""
     return extract.latest_watermark(Tables(spark, root).extract_log)
 
 
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per extraction feed: last success, failures to retry, exhausted failures, rows loaded."""
     return extract.feed_freshness(Tables(spark, root).extract_log)
 
 
@@ -117,8 +119,8 @@ def retry_failed_windows(spark: SparkSession, root: str, now=None) -> DataFrame:
     if lo is None:
         return due
     folder = run_folder(spark, "retry_failed_windows")
-    rows = stored.stored_ledger(t.ledger).where(
-        (F.col("create_time") >= F.timestamp_seconds(F.lit(lo))) & (F.col("create_time") < F.timestamp_seconds(F.lit(hi))))
+    lo_ts, hi_ts = F.timestamp_seconds(F.lit(lo)), F.timestamp_seconds(F.lit(hi))
+    rows = stored.stored_ledger(t.ledger).where((F.col("create_time") >= lo_ts) & (F.col("create_time") < hi_ts))
     slices = due.where(F.col("event_code") == codes.EVENT_LEDGER).alias("s")
     joined = rows.alias("r").join(
         slices,

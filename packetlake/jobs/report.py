@@ -25,10 +25,12 @@ def current_members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_members(spark: SparkSession, root: str, end=DEFAULT_END) -> DataFrame:
+    """Typed current users created before ``end``; missing flags read as 0, missing texts as ''."""
     return stored.read_members(Tables(spark, root).members, end)
 
 
 def classify_accounts(spark: SparkSession, root: str, end=DEFAULT_END) -> DataFrame:
+    """Each current user marked real or house (robot, operator-run and immunity flags), with its segment."""
     return segments.classify_accounts(stored.read_members(Tables(spark, root).members, end))
 
 
@@ -40,6 +42,7 @@ def tenant_registry(spark: SparkSession, root: str, end=DEFAULT_END) -> DataFram
 
 
 def report_spine(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The dense grid of tenant x day in ``[start, end)`` from the tenant's first day x segments 1-3."""
     t = Tables(spark, root)
     return segments.report_spine(segments.tenant_registry(t.members, end), start, end)
 
@@ -55,6 +58,7 @@ def daily_registrations(spark: SparkSession, root: str, start=DEFAULT_START, end
 
 
 def cumulative_registrations(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """New and running total registered users per tenant, day and segment on the report grid."""
     t = Tables(spark, root)
     spine = segments.report_spine(segments.tenant_registry(t.members, end), start, end)
     users = ledger.user_dimension(t.members, ("create_time",))
@@ -64,10 +68,12 @@ def cumulative_registrations(spark: SparkSession, root: str, start=DEFAULT_START
 # Ledger.
 
 def read_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Typed ledger entries of ``[start, end)``, first landed version per key, with defaults for missing values."""
     return stored.read_ledger(Tables(spark, root).ledger, start, end)
 
 
 def classify_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Typed entries of the range flagged as activity, reward or commission by type code."""
     return ledger.classify_ledger(stored.read_ledger(Tables(spark, root).ledger, start, end))
 
 
@@ -80,38 +86,47 @@ def normalize_withdrawals(spark: SparkSession, root: str, start=DEFAULT_START, e
 
 
 def filter_valid_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows of a tenant with a non-negative user id; repeats stay."""
     return stored.filter_valid_rows(Tables(spark, root).ledger)
 
 
 def distinct_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger rows without redelivered copies; conflicting versions of one key all remain."""
     return stored.distinct_facts(Tables(spark, root).ledger)
 
 
 def ledger_details(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Entries of the range after withdrawal normalization, with their current user's flags."""
     return details(Tables(spark, root), start, end)
 
 
 def daily_activity(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Distinct active, rewarded and commission-earning users per tenant, day and segment."""
     return ledger.daily_activity(details(Tables(spark, root), start, end))
 
 
 def daily_user_profit(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Net money of users per tenant, day and segment over all entry types."""
     return ledger.daily_user_profit(details(Tables(spark, root), start, end))
 
 
 def approx_daily_active_users(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Approximate distinct users with any entry per tenant, day and segment (HyperLogLog++, 1% error)."""
     return ledger.approx_daily_active_users(details(Tables(spark, root), start, end))
 
 
 def ledger_by_type(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Money, distinct users and entries per tenant, day, segment and entry type."""
     return ledger.ledger_by_type(details(Tables(spark, root), start, end))
 
 
 def daily_withdrawals(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Completed withdrawals per tenant, day and segment: money, users and requests."""
     return ledger.daily_withdrawals(details(Tables(spark, root), start, end))
 
 
 def manual_adjustments(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Manual adjustments per tenant and day: credits and debits of real and house accounts."""
     return ledger.manual_adjustments(details(Tables(spark, root), start, end))
 
 
@@ -140,22 +155,27 @@ def _recharge_details(t: Tables, end) -> DataFrame:
 
 
 def recharge_details(spark: SparkSession, root: str, end=DEFAULT_END) -> DataFrame:
+    """Recharge entries before ``end`` with their user's segment and contact fields."""
     return _recharge_details(Tables(spark, root), end)
 
 
 def rank_recharges(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Recharges of ``[start, end)`` with their lifetime ordinal per user by entry id."""
     return recharge.rank_recharges(_recharge_details(Tables(spark, root), end), start, end)
 
 
 def recharge_totals(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Recharging users, recharge entries and money per tenant, day and segment."""
     return recharge.recharge_totals(rank_recharges(spark, root, start, end))
 
 
 def recharge_lifecycle(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """First, second and renewal recharges per tenant, day and segment."""
     return recharge.recharge_lifecycle(rank_recharges(spark, root, start, end))
 
 
 def recharge_by_channel(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Recharge users, entries and money per tenant, day and segment for each channel."""
     return recharge.recharge_by_channel(rank_recharges(spark, root, start, end))
 
 
@@ -184,52 +204,64 @@ def _grab_rows(t: Tables, start, end) -> DataFrame:
 
 
 def packet_details(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Packets of the range joined to their sender's settling entries, with the sender's flags."""
     t = Tables(spark, root)
     return _packet_rows(t, details(t, start, end), start, end)
 
 
 def grab_details(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Grabs of the range's packets joined to the grabber's entries; cross-segment pairs only."""
     return _grab_rows(Tables(spark, root), start, end)
 
 
 def bull_net_per_grab(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Net bull-game stake and settlement per grabber and grab."""
     return games.bull_net_per_grab(_grab_rows(Tables(spark, root), start, end))
 
 
 def bull_payouts(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Bull-game money the platform takes in and pays out per tenant and day."""
     return games.bull_payouts(games.bull_net_per_grab(_grab_rows(Tables(spark, root), start, end)))
 
 
 def mine_payouts(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Mine-game penalties per tenant and day by grabber segment and immunity."""
     return games.mine_payouts(_grab_rows(Tables(spark, root), start, end))
 
 
 def mine_grabs(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Money grabbed from mine-game packets per tenant and day by grabber segment and immunity."""
     return games.mine_grabs(_grab_rows(Tables(spark, root), start, end))
 
 
 def nograb_payouts(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """No-grab payouts to real senders per tenant and day of the payout entry."""
     t = Tables(spark, root)
     return games.nograb_payouts(_packet_rows(t, details(t, start, end), start, end))
 
 
 def nograb_grabs(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Money grabbed from real senders' no-grab packets per tenant and day."""
     return games.nograb_grabs(_grab_rows(Tables(spark, root), start, end))
 
 
 def welfare_grabs(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Welfare-packet money grabbed per tenant and day by grabber segment."""
     return games.welfare_grabs(_grab_rows(Tables(spark, root), start, end))
 
 
 def game_stats(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Cross-segment game volume per tenant, day, game and segment from both roles."""
     return games.game_stats(_grab_rows(Tables(spark, root), start, end))
 
 
 def game_pivot(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Game volume per tenant, day and segment with one column set per game."""
     return games.game_pivot(games.game_stats(_grab_rows(Tables(spark, root), start, end)))
 
 
 def mirror_payouts(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Bull and mine payouts spread over the three segments as paid and received money."""
     rows = _grab_rows(Tables(spark, root), start, end)
     return games.mirror_payouts(games.bull_payouts(games.bull_net_per_grab(rows)), games.mine_payouts(rows))
 
@@ -246,6 +278,7 @@ def daily_report(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAUL
 
 
 def platform_money_flow(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Platform money in and out per tenant, day and segment, from the report's 33 terms."""
     return report_plan.platform_money_flow(daily_report(spark, root, start, end))
 
 

@@ -20,6 +20,7 @@ SCAN_END = "2024-06-08 00:00:00"
 
 def scan_time_range(spark: SparkSession, root: str, app_code: str = codes.DEFAULT_APP_CODE, start=SCAN_START,
                     end=SCAN_END) -> DataFrame:
+    """Ledger rows of one product with ``start <= create_time < end``, unchanged."""
     return tables.scan_time_range(Tables(spark, root).ledger, "create_time", start, end, app_code)
 
 
@@ -49,10 +50,12 @@ def _current(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def current_cash_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the keyed withdrawal-request table (latest version per key) and returns it."""
     return _current(spark, root, "cash_draws")
 
 
 def current_recharge_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the keyed recharge-order table (latest version per key) and returns it."""
     return _current(spark, root, "recharge_orders")
 
 
@@ -67,6 +70,7 @@ def parse_json_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def filter_event(spark: SparkSession, root: str, event: str = codes.EVENT_LEDGER) -> DataFrame:
+    """Messages of one event code, tolerant of padding white space."""
     return messages.filter_event(Tables(spark, root).messages, event)
 
 
@@ -80,6 +84,7 @@ def normalize_timestamps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def missing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Incoming ledger messages (live and repair topics) whose entry is not stored; first message per key."""
     t = Tables(spark, root)
     rows, _ = messages.parse_ledger_messages(t.messages, (codes.EVENT_LEDGER, codes.EVENT_LEDGER + codes.REPLAY_SUFFIX))
     return messages.missing_rows(rows, t.ledger)
@@ -96,26 +101,32 @@ def reject_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_json_messages(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Writes one JSON message per typed ledger entry of the range as text files; returns the messages."""
+    """One JSON message per typed ledger entry of the range, keyed by ``unique_id``.
+
+    The messages are written as text files (one JSON value per line) below the
+    shared folder, as a broker sink would receive them, and returned.
+    """
     t = Tables(spark, root)
     out = messages.to_json_messages(stored.read_ledger(t.ledger, start, end))
-    path = run_folder(spark, "publish_json_messages")
-    out.write.parquet(path)
-    return spark.read.parquet(path)
+    messages.publish_json(out, path=run_folder(spark, "publish_json_messages"))
+    return out
 
 
 # Binlog envelopes.
 
 def cdc_filter(spark: SparkSession, root: str, table: str = codes.EVENT_LEDGER) -> DataFrame:
+    """Binlog envelopes that insert or update rows of one table, with their row counts."""
     return cdc.envelope_summary(cdc.cdc_filter(Tables(spark, root).cdc_messages, table))
 
 
 def cdc_flatten(spark: SparkSession, root: str, table: str = codes.EVENT_LEDGER) -> DataFrame:
+    """One typed ledger row per element of each kept binlog envelope."""
     return cdc.cdc_flatten(cdc.cdc_filter(Tables(spark, root).cdc_messages, table))
 
 
 def stamp_lineage(spark: SparkSession, root: str, app_code: str = codes.DEFAULT_APP_CODE,
                   event_code: str = codes.EVENT_LEDGER) -> DataFrame:
+    """Flattened binlog rows with tenant, event code and global key columns."""
     rows = cdc.cdc_flatten(cdc.cdc_filter(Tables(spark, root).cdc_messages, event_code))
     return cdc.stamp_lineage(rows, app_code, event_code)
 
@@ -123,15 +134,18 @@ def stamp_lineage(spark: SparkSession, root: str, app_code: str = codes.DEFAULT_
 # Checks.
 
 def validation_counts(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Distinct source ids per tenant and event code of the ledger in ``[start, end)``."""
     return quality.validation_counts(Tables(spark, root).ledger, start, end)
 
 
 def validation_report(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Distinct-id counts of users, ledger, packets and grabs stacked and sorted."""
     t = Tables(spark, root)
     return quality.validation_report([t.members, t.ledger, t.packets, t.grabs], start, end)
 
 
 def time_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, earliest and latest event time and latest landing per table and tenant."""
     t = Tables(spark, root)
     names = ["members", "ledger", "packets", "grabs", "cash_draws", "recharge_orders"]
     return quality.time_profile({n: getattr(t, n) for n in names})
@@ -144,29 +158,35 @@ def _members(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_surrogate_key(spark: SparkSession, root: str) -> DataFrame:
+    """Current users with a hash key of tenant and user, and the tenant's hash id."""
     return text.with_surrogate_key(_members(spark, root)).select("unique_id", "key_id", "tenant_id")
 
 
 def strip_whitespace(spark: SparkSession, root: str) -> DataFrame:
+    """Current users' nicknames with all ASCII white space removed."""
     return _members(spark, root).select("unique_id", "nick", text.strip_whitespace(F.col("nick")).alias("nick_clean"))
 
 
 def extract_first_number(spark: SparkSession, root: str) -> DataFrame:
+    """First run of digits in each entry text after removing thousands commas."""
     return Tables(spark, root).ledger.select("unique_id", "intro",
                                              text.extract_first_number(F.col("intro")).alias("number_text"))
 
 
 def localize_utc(spark: SparkSession, root: str, zone: str = "Asia/Shanghai") -> DataFrame:
+    """Entry times written as UTC ISO text and read back as wall-clock time of ``zone``."""
     rows = Tables(spark, root).ledger.select("unique_id", calendar.utc_text(F.col("create_time")).alias("utc_text"))
     return rows.withColumn("local_time", calendar.localize_utc(F.col("utc_text"), zone))
 
 
 def shift_times(spark: SparkSession, root: str, unit: str = "month", n: int = 1) -> DataFrame:
+    """Entry times shifted by ``n`` calendar ``unit``s, clamping to month end."""
     return Tables(spark, root).ledger.select("unique_id", "create_time",
                                              calendar.shift_time(F.col("create_time"), unit, n).alias("shifted"))
 
 
 def with_elapsed(spark: SparkSession, root: str) -> DataFrame:
+    """Time from each user's creation to its latest update in seconds, days and hours."""
     a, b = F.col("create_time"), F.col("last_update_time")
     return _members(spark, root).select(
         "unique_id", calendar.elapsed_seconds(a, b).alias("elapsed_seconds"),
@@ -174,17 +194,20 @@ def with_elapsed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_months_elapsed(spark: SparkSession, root: str, at: str = "2024-07-01 00:00:00") -> DataFrame:
+    """One-month steps from each user's creation needed to reach ``at``."""
     return _members(spark, root).select(
         "unique_id", calendar.months_elapsed(F.col("create_time"), tables.as_timestamp(at)).alias("months"))
 
 
 def with_age(spark: SparkSession, root: str, at: str = "2024-07-01") -> DataFrame:
+    """Age of users in years, months and days at ``at``."""
     rows = _members(spark, root).where(F.col("birthday").isNotNull())
     y, m, d = calendar.age_parts(F.col("birthday"), tables.as_date(at))
     return rows.select("unique_id", y.alias("age_years"), m.alias("age_months"), d.alias("age_days"))
 
 
 def with_calendar_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Minute of day, weekday, week of year and text parts of each entry time."""
     ts = F.col("create_time")
     return Tables(spark, root).ledger.select(
         "unique_id", (F.hour(ts) * 60 + F.minute(ts)).cast("int").alias("minute_of_day"),
@@ -194,6 +217,7 @@ def with_calendar_fields(spark: SparkSession, root: str) -> DataFrame:
 
 
 def with_period_bounds(spark: SparkSession, root: str) -> DataFrame:
+    """Week, month and year bounds around each entry time."""
     ts = F.col("create_time")
     return Tables(spark, root).ledger.select(
         "unique_id", calendar.week_start(ts).alias("week_start"), calendar.week_end(ts).alias("week_end"),
@@ -202,6 +226,7 @@ def with_period_bounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def compare_times(spark: SparkSession, root: str) -> DataFrame:
+    """Same-day flag and day and second order of each user's creation and latest update."""
     a, b = F.col("create_time"), F.col("last_update_time")
     return _members(spark, root).select("unique_id", calendar.same_day(a, b).alias("same_day"),
                                         calendar.day_order(a, b).alias("day_order"),
@@ -209,6 +234,7 @@ def compare_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def geo_enrich(spark: SparkSession, root: str, language: str = "CN") -> DataFrame:
+    """Country, region and city of each current user's registration address."""
     t = Tables(spark, root)
     users = stored.current_members(t.members).select("unique_id", "register_ip")
     return geo.geo_enrich(users, "register_ip", t.ip_ranges, language)
