@@ -164,28 +164,38 @@ GAME_METRICS = [("send_money", MONEY_SUM), ("grab_money", MONEY_SUM), ("send_cou
 def game_stats(grab_rows: DataFrame, pairs=codes.GAME_VOLUME_PAIRS) -> DataFrame:
     """Cross-segment game volume per tenant, day, game and segment from both roles.
 
-    Each row is split into its sender role (in the sender's segment) and its
-    grabber role (in the grabber's); sums and distinct counts then come from
-    one aggregation of the roles.
+    Each row counts once for its sender (in the sender's segment) and once
+    for its grabber (in the grabber's).  Every role contributes two tagged
+    items: its user (``u``) and its packet (``p``, sender) or grab (``g``,
+    grabber), the latter carrying the grab money.  One aggregation makes the
+    items distinct per group, a second counts them: two hash aggregations with
+    map-side steps and no per-distinct row copies.
     """
     cond = " OR ".join(f"(type = {game} AND billt_id = {billt})" for game, billt in pairs)
     rows = _on_packet_day(grab_rows.where(cond))
-    roles = rows.selectExpr(
-        *TENANT_DAY, "type", "money AS amount", "redb_id", "unique_id AS grab_key",
+    real, house = codes.SEGMENT_REAL, codes.SEGMENT_HOUSE
+    items = rows.selectExpr(
+        *TENANT_DAY, "type",
         "inline(array("
-        f"named_struct('send', true, 'user_flag', CASE WHEN redb_is_real THEN {codes.SEGMENT_REAL} "
-        f"ELSE {codes.SEGMENT_HOUSE} END, 'uid', redb_user_id), "
-        f"named_struct('send', false, 'user_flag', CASE WHEN is_real THEN {codes.SEGMENT_REAL} "
-        f"ELSE {codes.SEGMENT_HOUSE} END, 'uid', user_id)))")
+        f"named_struct('user_flag', CASE WHEN redb_is_real THEN {real} ELSE {house} END, 'tag', 'u', "
+        "'item', CAST(redb_user_id AS string), 'send', true, 'amount', CAST(NULL AS decimal(20,2))), "
+        f"named_struct('user_flag', CASE WHEN redb_is_real THEN {real} ELSE {house} END, 'tag', 'p', "
+        "'item', CAST(redb_id AS string), 'send', true, 'amount', money), "
+        f"named_struct('user_flag', CASE WHEN is_real THEN {real} ELSE {house} END, 'tag', 'u', "
+        "'item', CAST(user_id AS string), 'send', false, 'amount', CAST(NULL AS decimal(20,2))), "
+        f"named_struct('user_flag', CASE WHEN is_real THEN {real} ELSE {house} END, 'tag', 'g', "
+        "'item', unique_id, 'send', false, 'amount', money)))")
     keys = TENANT_DAY + ["user_flag", "type"]
-    out = roles.groupBy(*keys).agg(*[F.expr(e) for e in (
-        f"CAST(coalesce(sum(CASE WHEN send THEN amount END), 0) AS {MONEY_SUM}) AS send_money",
-        f"CAST(coalesce(sum(CASE WHEN NOT send THEN amount END), 0) AS {MONEY_SUM}) AS grab_money",
-        "count(DISTINCT CASE WHEN send THEN uid END) AS send_count_user",
-        "count(DISTINCT CASE WHEN NOT send THEN uid END) AS grab_count_user",
-        "count(DISTINCT CASE WHEN send THEN redb_id END) AS send_count",
-        "count(DISTINCT CASE WHEN NOT send THEN grab_key END) AS grab_count",
-        "count(DISTINCT uid) AS game_count_user")])
+    distinct_items = items.groupBy(*keys, "tag", "item").agg(
+        F.expr("max(send) AS s"), F.expr("max(NOT send) AS g"), F.expr("sum(amount) AS m"))
+    out = distinct_items.groupBy(*keys).agg(*[F.expr(e) for e in (
+        f"CAST(coalesce(sum(CASE WHEN tag = 'p' THEN m END), 0) AS {MONEY_SUM}) AS send_money",
+        f"CAST(coalesce(sum(CASE WHEN tag = 'g' THEN m END), 0) AS {MONEY_SUM}) AS grab_money",
+        "count_if(tag = 'u' AND s) AS send_count_user",
+        "count_if(tag = 'u' AND g) AS grab_count_user",
+        "count_if(tag = 'p') AS send_count",
+        "count_if(tag = 'g') AS grab_count",
+        "count_if(tag = 'u') AS game_count_user")])
     return out.select(*TENANT_DAY_SEGMENT, "type", *[c for c, _ in GAME_METRICS])
 
 

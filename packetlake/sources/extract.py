@@ -42,17 +42,22 @@ def jdbc_window_extract(source: DataFrame, start, end, step: int = 600, time_col
     """Source rows of ``[start, end)`` with the bounds of their slice.
 
     The range is first clamped to the source's least and greatest time (the
-    end to one second past the greatest).  Slices start at the clamped start
-    and are cut at the clamped end.
+    end to one second past the greatest), as a source query for its bounds
+    would; the two bounds come back as epoch seconds and become a filter that
+    reaches the scan.  Slices start at the clamped start and are cut at the
+    clamped end.
     """
-    bounds = source.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
-    clamped = bounds.select(
-        F.greatest(as_timestamp(start), F.col("lo")).alias("_s"),
-        F.least(as_timestamp(end), F.col("hi") + F.expr("INTERVAL 1 SECOND")).alias("_e"))
-    rows = source.join(F.broadcast(clamped), (F.col(time_col) >= F.col("_s")) & (F.col(time_col) < F.col("_e")))
-    k = slice_index(F.col(time_col), F.col("_s"), step)
-    slice_start = _from_seconds(_seconds(F.col("_s")) + k * step)
-    slice_end = F.least(_from_seconds(_seconds(F.col("_s")) + (k + 1) * step), F.col("_e"))
+    lo, hi = source.agg(F.min(F.unix_seconds(time_col)), F.max(F.unix_seconds(time_col))).first()
+    if lo is None:
+        return source.limit(0).select(F.lit(None).cast("timestamp").alias("slice_start"),
+                                      F.lit(None).cast("timestamp").alias("slice_end"),
+                                      *[c for c in source.columns if c != "landed_at"])
+    s = F.greatest(as_timestamp(start), F.timestamp_seconds(F.lit(lo)))
+    e = F.least(as_timestamp(end), F.timestamp_seconds(F.lit(hi + 1)))
+    rows = source.where((F.col(time_col) >= s) & (F.col(time_col) < e))
+    k = slice_index(F.col(time_col), s, step)
+    slice_start = _from_seconds(_seconds(s) + k * step)
+    slice_end = F.least(_from_seconds(_seconds(s) + (k + 1) * step), e)
     cols = [c for c in source.columns if c != "landed_at"]
     return rows.select(slice_start.alias("slice_start"), slice_end.alias("slice_end"), *cols)
 
