@@ -62,3 +62,14 @@ def test_version_pick_keeps_one_row_under_a_hot_key(spark):
     got = {r["k"]: (r["v"], r["w"]) for r in pick_version(df, "k", ["v"], latest=True).collect()}
     assert got == {"hot": (4, 1999), "cold": (1, 1)}
     assert pick_version(df, "k", ["v"], latest=False).where(F.col("k") == "hot").collect()[0]["w"] == 0
+
+
+def test_batch_metrics_cover_every_ledger_message(spark, sf001):
+    from packetlake.jobs import streams
+    metrics = streams.stream_batch_metrics(spark, sf001).collect()
+    messages = spark.read.parquet(f"{sf001}/messages.parquet").where(F.col("topic") == "sk_bill")
+    assert sum(r["row_count"] for r in metrics) == messages.count()
+    bounds = {(r["topic"], r["partition"]): (r["start_offset"], r["end_offset"]) for r in metrics}
+    for r in messages.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect():
+        assert bounds[(r["topic"], r["partition"])] == (r["lo"], r["hi"])
+    assert all(r["duration_ms"] >= 0 and r["batch_id"] >= 0 for r in metrics)
