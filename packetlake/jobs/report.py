@@ -277,6 +277,18 @@ def daily_report(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAUL
     return report_plan.daily_report(_inputs(Tables(spark, root)), start, end)
 
 
+def report_json_export(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """The daily report as JSON documents keyed by ``id``, written as text files and returned.
+
+    The documents are what the report store receives: ``create_date`` as
+    ``yyyy-MM-dd 00:00:00`` and every metric present.
+    """
+    docs = report_plan.report_documents(daily_report(spark, root, start, end))
+    path = run_folder(spark, "report_json_export")
+    docs.select("value").write.text(path)
+    return docs
+
+
 def platform_money_flow(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Platform money in and out per tenant, day and segment, from the report's 33 terms."""
     return report_plan.platform_money_flow(daily_report(spark, root, start, end))

@@ -79,6 +79,19 @@ def platform_money_flow_sql() -> dict[str, str]:
             "platform_money_out": total(MONEY_OUT_TYPES, MONEY_OUT_TERMS)}
 
 
+def report_documents(report: DataFrame) -> DataFrame:
+    """The report as the report store receives it: one JSON document per row, keyed by ``id``.
+
+    ``create_date`` is written as ``yyyy-MM-dd 00:00:00``; money keeps its exact
+    decimal value; every metric is present (none is null).
+    """
+    fields = [F.col(c) if c != "create_date" else F.concat(F.date_format("create_date", "yyyy-MM-dd"),
+                                                           F.lit(" 00:00:00")).alias("create_date")
+              for c in report.columns]
+    value = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
+    return report.select(F.col("id").alias("key"), value.alias("value"))
+
+
 def platform_money_flow(report: DataFrame) -> DataFrame:
     """Platform money in and out per tenant, day and segment from a report."""
     return report.select(*TENANT_DAY_SEGMENT, *FLOW_COLUMNS)

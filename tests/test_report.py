@@ -85,3 +85,18 @@ def test_refresh_upserts_recomputed_days(spark, sf001, tmp_path):
     later = report.refresh_daily_report(spark, sf001, now="2024-06-21 00:10:00", report_path=path)
     assert later.select("id").distinct().count() == later.count() > twice.count()
     assert all(isinstance(r["final_balance"], Decimal) for r in later.collect())
+
+
+def test_json_export_round_trips(spark, sf001, rows):
+    import json
+    docs = report.report_json_export(spark, sf001).collect()
+    assert len(docs) == len(rows)
+    by_id = {r["id"]: r for r in rows.values()}
+    for d in docs:
+        doc = json.loads(d["value"])
+        r = by_id[d["key"]]
+        assert set(doc) == set(plan.REPORT_COLUMNS)
+        assert doc["create_date"] == r["create_date"].isoformat() + " 00:00:00"
+        for c in ("final_balance", "platform_money_out", "sumall_7"):
+            assert Decimal(str(doc[c])) == r[c]
+        assert doc["regi_user_count_all"] == r["regi_user_count_all"]
