@@ -32,5 +32,5 @@ def ordinal_within(df: DataFrame, keys: list[str], order_col: str, name: str = "
     return (
         bucketed.join(offsets, on=keys + ["_bucket"], how="inner")
         .withColumn(name, (F.col("_offset") + F.row_number().over(within)).cast("int"))
-        .drop("_bucket", "_offset")
+        .select(*[F.col(f"`{c}`") for c in df.columns], name)
     )
