@@ -61,8 +61,7 @@ def cumulative_registrations(spark: SparkSession, root: str, start=DEFAULT_START
     """New and running total registered users per tenant, day and segment on the report grid."""
     t = Tables(spark, root)
     spine = segments.report_spine(segments.tenant_registry(t.members, end), start, end)
-    users = ledger.user_dimension(t.members, ("create_time",))
-    return report_plan.registrations(users, spine, start, end)
+    return report_plan.registrations(report_plan.registered_members(t.members), spine, start, end)
 
 
 # Ledger.

@@ -23,15 +23,21 @@ cm AS (
     FROM members) t WHERE rn = 1
 ),
 vm AS (
-  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time,
+  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time, last_update_time, landed_at, unique_id,
          coalesce(robot_flag, 0) = 0 AND coalesce(innernum_flag, 0) = 0 AND coalesce(death_flag, 0) = 0 AS is_real,
          coalesce(death_flag, 0) AS death_flag
   FROM cm WHERE user_id >= 0 AND owner_code <> ''
 ),
+vu AS (
+  SELECT * EXCLUDE (un) FROM (
+    SELECT vm.*, row_number() OVER (PARTITION BY app_code, owner_code, user_id
+                                    ORDER BY last_update_time DESC NULLS LAST, landed_at DESC NULLS LAST, unique_id DESC) AS un
+    FROM vm) t WHERE un = 1
+),
 ld AS (
   SELECT k.unique_id, k.app_code, k.owner_code, k.id, k.user_id, k.billt_id, k.biz_id, k.money, k.intro, k.create_time,
          u.is_real, u.death_flag
-  FROM kept k JOIN vm u ON k.app_code = u.app_code AND k.owner_code = u.owner_code AND k.user_id = u.user_id
+  FROM kept k JOIN vu u ON k.app_code = u.app_code AND k.owner_code = u.owner_code AND k.user_id = u.user_id
 ),
 pk AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY unique_id ORDER BY landed_at NULLS FIRST, money NULLS FIRST, app_code NULLS FIRST, owner_code NULLS FIRST, event_code NULLS FIRST, id NULLS FIRST, user_id NULLS FIRST, chatg_id NULLS FIRST, bill_id NULLS FIRST, version NULLS FIRST, total NULLS FIRST, type NULLS FIRST, ip NULLS FIRST, create_time NULLS FIRST) AS rn FROM packets) t
    WHERE rn = 1 AND owner_code <> '' AND create_time >= CAST(DATE '2024-06-01' AS TIMESTAMP) - INTERVAL 1 HOUR AND create_time < CAST(DATE '2024-07-01' AS TIMESTAMP)),

@@ -4,10 +4,16 @@ WITH cm AS (
     FROM members) t WHERE rn = 1
 ),
 vm AS (
-  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time,
+  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time, last_update_time, landed_at, unique_id,
          coalesce(robot_flag, 0) = 0 AND coalesce(innernum_flag, 0) = 0 AND coalesce(death_flag, 0) = 0 AS is_real,
          coalesce(death_flag, 0) AS death_flag
   FROM cm WHERE user_id >= 0 AND owner_code <> ''
+),
+vu AS (
+  SELECT * EXCLUDE (un) FROM (
+    SELECT vm.*, row_number() OVER (PARTITION BY app_code, owner_code, user_id
+                                    ORDER BY last_update_time DESC NULLS LAST, landed_at DESC NULLS LAST, unique_id DESC) AS un
+    FROM vm) t WHERE un = 1
 )
 SELECT unique_id, app_code, owner_code, user_id,
        coalesce(robot_flag, 0) = 0 AND coalesce(innernum_flag, 0) = 0 AND coalesce(death_flag, 0) = 0 AS is_real,

@@ -11,14 +11,20 @@ cm AS (
     FROM members) t WHERE rn = 1
 ),
 vm AS (
-  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time,
+  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time, last_update_time, landed_at, unique_id,
          coalesce(robot_flag, 0) = 0 AND coalesce(innernum_flag, 0) = 0 AND coalesce(death_flag, 0) = 0 AS is_real,
          coalesce(death_flag, 0) AS death_flag
   FROM cm WHERE user_id >= 0 AND owner_code <> ''
 ),
+vu AS (
+  SELECT * EXCLUDE (un) FROM (
+    SELECT vm.*, row_number() OVER (PARTITION BY app_code, owner_code, user_id
+                                    ORDER BY last_update_time DESC NULLS LAST, landed_at DESC NULLS LAST, unique_id DESC) AS un
+    FROM vm) t WHERE un = 1
+),
 rd AS (
   SELECT r.unique_id, r.app_code, r.owner_code, r.id, r.user_id, r.billt_id, r.money, r.create_time, u.is_real, u.nick, u.mobile, u.invitecode
-  FROM rl r JOIN vm u ON r.app_code = u.app_code AND r.owner_code = u.owner_code AND r.user_id = u.user_id
+  FROM rl r JOIN vu u ON r.app_code = u.app_code AND r.owner_code = u.owner_code AND r.user_id = u.user_id
   WHERE r.billt_id IN (1, 2, 42) AND r.create_time < CAST(DATE '2024-07-01' AS TIMESTAMP)
 ),
 rk AS (

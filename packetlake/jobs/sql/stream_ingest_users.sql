@@ -4,11 +4,17 @@ WITH cm AS (
     FROM members) t WHERE rn = 1
 ),
 vm AS (
-  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time,
+  SELECT app_code, owner_code, user_id, nick, mobile, invitecode, create_time, last_update_time, landed_at, unique_id,
          coalesce(robot_flag, 0) = 0 AND coalesce(innernum_flag, 0) = 0 AND coalesce(death_flag, 0) = 0 AS is_real,
          coalesce(death_flag, 0) AS death_flag
   FROM cm WHERE user_id >= 0 AND owner_code <> ''
 ),
+vu AS (
+  SELECT * EXCLUDE (un) FROM (
+    SELECT vm.*, row_number() OVER (PARTITION BY app_code, owner_code, user_id
+                                    ORDER BY last_update_time DESC NULLS LAST, landed_at DESC NULLS LAST, unique_id DESC) AS un
+    FROM vm) t WHERE un = 1
+),
 p AS (
   SELECT topic, "partition", "offset", broker_time, json_extract_string(value, '$.unique_id') AS unique_id, json_extract_string(value, '$.app_code') AS app_code, json_extract_string(value, '$.owner_code') AS owner_code, json_extract_string(value, '$.event_code') AS event_code, TRY_CAST(json_extract_string(value, '$.id') AS BIGINT) AS id, TRY_CAST(json_extract_string(value, '$.user_id') AS BIGINT) AS user_id, json_extract_string(value, '$.nick') AS nick, json_extract_string(value, '$.mobile') AS mobile, json_extract_string(value, '$.invitecode') AS invitecode, json_extract_string(value, '$.email') AS email, json_extract_string(value, '$.avatar') AS avatar, json_extract_string(value, '$.register_ip') AS register_ip, json_extract_string(value, '$.login_ip') AS login_ip, TRY_CAST(json_extract_string(value, '$.gender') AS INTEGER) AS gender, TRY_CAST(json_extract_string(value, '$.status') AS INTEGER) AS status, TRY_CAST(json_extract_string(value, '$.robot_flag') AS INTEGER) AS robot_flag, TRY_CAST(json_extract_string(value, '$.death_flag') AS INTEGER) AS death_flag, TRY_CAST(json_extract_string(value, '$.innernum_flag') AS INTEGER) AS innernum_flag, TRY_CAST(json_extract_string(value, '$.shutup_flag') AS INTEGER) AS shutup_flag, TRY_CAST(json_extract_string(value, '$.forbid_flag') AS INTEGER) AS forbid_flag, TRY_CAST(json_extract_string(value, '$.agent_flag') AS INTEGER) AS agent_flag, TRY_CAST(json_extract_string(value, '$.del_flag') AS INTEGER) AS del_flag, TRY_CAST(json_extract_string(value, '$.create_by') AS BIGINT) AS create_by, try_strptime(substr(json_extract_string(value, '$.birthday'), 1, 19), '%Y-%m-%d %H:%M:%S') AS birthday, try_strptime(substr(json_extract_string(value, '$.create_time'), 1, 19), '%Y-%m-%d %H:%M:%S') AS create_time, try_strptime(substr(json_extract_string(value, '$.last_update_time'), 1, 19), '%Y-%m-%d %H:%M:%S') AS last_update_time
   FROM (SELECT topic, "partition", "offset", broker_time, CASE WHEN CASE WHEN json_valid(value) THEN json_type(value) = 'OBJECT' ELSE false END THEN value END AS value FROM messages) m WHERE topic IN ('sk_user_baseinfo') AND value IS NOT NULL

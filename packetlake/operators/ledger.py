@@ -79,17 +79,22 @@ def normalize_withdrawals(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def user_dimension(members: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Current users of a tenant with their segment flag, immunity flag and ``extra`` columns.
+    """One current user per tenant and user id, with segment flag, immunity flag and ``extra`` columns.
 
-    One row per user: the dimension side of every user join.  Only the
-    columns needed are carried through the version pick.
+    The current version of every member key is taken first; when several
+    member keys of a tenant carry the same user id, the most recently updated
+    one (then the latest landed, then the greatest key) stands for the user,
+    so every entry joins one user and every user has one segment.  Only the
+    columns needed are carried through the version picks.
     """
     cols = ["unique_id", "app_code", "owner_code", "user_id", "robot_flag", "innernum_flag", "death_flag",
-            "last_update_time", "landed_at"] + [c for c in extra if c not in ("create_time",)]
+            "last_update_time", "landed_at"] + [c for c in extra if c != "create_time"]
     if "create_time" in extra:
         cols.append("create_time")
     current = pick_version(members.select(*cols), "unique_id", ["last_update_time", "landed_at"], latest=True)
-    return current.where(valid_rows(current)).select(
+    per_user = pick_version(current.where(valid_rows(current)), TENANT + ["user_id"],
+                            ["last_update_time", "landed_at", "unique_id"], latest=True)
+    return per_user.select(
         *TENANT, "user_id", is_real_flag().alias("is_real"),
         F.coalesce(F.col("death_flag"), F.lit(0)).cast("int").alias("death_flag"), *extra)
 

@@ -18,11 +18,11 @@ from pyspark.sql.window import Window
 
 from packetlake import codes
 from packetlake.operators import games, ledger, recharge
-from packetlake.operators.segments import (TENANT, TENANT_DAY, TENANT_DAY_SEGMENT, report_spine, tenant_registry,
-                                           with_segments)
+from packetlake.operators.segments import (TENANT, TENANT_DAY, TENANT_DAY_SEGMENT, is_real_flag, report_spine,
+                                           tenant_registry, with_segments)
 from packetlake.schemas import MONEY_SUM
 from packetlake.session import materialize
-from packetlake.sources.stored import read_ledger, stored_grabs, stored_packets
+from packetlake.sources.stored import read_ledger, stored_grabs, stored_packets, valid_current_members
 from packetlake.sources.tables import as_date, in_day_range
 
 BIGINT = "bigint"
@@ -110,10 +110,16 @@ def _day_before(value) -> Column:
     return F.date_sub(as_date(value), 1)
 
 
+def registered_members(members: DataFrame) -> DataFrame:
+    """Current members of a tenant with their segment flag and creation time, one row per member key."""
+    current = valid_current_members(members)
+    return current.select(*TENANT, "user_id", "create_time", is_real_flag().alias("is_real"))
+
+
 def registrations(users: DataFrame, spine: DataFrame, start, end, history: DataFrame | None = None) -> DataFrame:
     """New and cumulative registered users on the spine.
 
-    ``users`` is a user dimension with ``create_time``.  Without ``history``
+    ``users`` holds current members with ``create_time`` and ``is_real``.  Without ``history``
     the cumulative count starts from the first user; with a stored report it
     continues from the count of the day before ``start``.
     """
@@ -189,8 +195,7 @@ def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = N
     recomputing its shuffles, and a lost executor costs a re-read, not a
     recompute.
     """
-    users = materialize(ledger.user_dimension(tables.members, recharge.CONTACT_COLUMNS + ("create_time",)),
-                        "report_users")
+    users = materialize(ledger.user_dimension(tables.members, recharge.CONTACT_COLUMNS), "report_users")
     spine = report_spine(tenant_registry(tables.members, end), start, end)
     window_start = F.to_timestamp(as_date(start)) - F.expr("INTERVAL 1 HOUR")
     window_end = F.to_timestamp(as_date(end))
@@ -201,7 +206,7 @@ def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = N
     all_details = materialize(ledger.ledger_details(entries, users), "report_ledger_details")
     details = all_details.where(F.col("create_time") >= F.to_timestamp(as_date(start)))
 
-    regs = registrations(users, spine, start, end, history)
+    regs = registrations(registered_members(tables.members), spine, start, end, history)
 
     # One shared aggregate per user and type feeds activity, types, withdrawals and profit.
     all_user_types = ledger.per_user_type(all_details)

@@ -16,8 +16,8 @@ from pyspark.sql.window import Window
 from packetlake.sources.tables import in_day_range, in_time_range
 
 
-def pick_version(df: DataFrame, key: str, order: list[str], latest: bool) -> DataFrame:
-    """One row per ``key``: the row with the least (or greatest) ``order`` values.
+def pick_version(df: DataFrame, key: str | list[str], order: list[str], latest: bool) -> DataFrame:
+    """One row per ``key`` (a column or a list of columns): the row with the least (or greatest) ``order`` values.
 
     Ties on ``order`` fall to the remaining columns, so the pick is
     deterministic, and rows equal in all columns count once.  Nulls sort
@@ -27,11 +27,12 @@ def pick_version(df: DataFrame, key: str, order: list[str], latest: bool) -> Dat
     shuffle, so repeated rows collapse early.  Keys hold a few versions each,
     so no group is large.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     cols = df.columns
-    rest = [c for c in cols if c != key and c not in order]
+    rest = [c for c in cols if c not in keys and c not in order]
     ordering = [F.col(f"`{c}`").desc_nulls_last() if latest else F.col(f"`{c}`").asc_nulls_first()
                 for c in order + rest]
-    ranked = df.withColumn("_version", F.row_number().over(Window.partitionBy(key).orderBy(*ordering)))
+    ranked = df.withColumn("_version", F.row_number().over(Window.partitionBy(*keys).orderBy(*ordering)))
     return ranked.where(F.col("_version") == 1).drop("_version")
 
 
