@@ -5,7 +5,7 @@ Each batch is written to its own folder named by its batch id, replacing that
 folder if the batch runs again, so a retried or restarted batch writes the
 same rows once.  Reading keeps, per key, the last (or first) row by an
 explicit order, so the result does not depend on write order.  With a
-table format that supports ``MERGE INTO`` the same contract maps onto a merge.
+table format that supports ``MERGE INTO`` the same behaviour maps onto a merge.
 """
 
 from __future__ import annotations
