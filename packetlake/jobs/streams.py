@@ -22,9 +22,15 @@ def _paths(spark: SparkSession, name: str) -> StreamPaths:
     return StreamPaths(run_folder(spark, name))
 
 
+_TYPES = dict(schemas.LEDGER_COLUMNS + schemas.MEMBER_COLUMNS + schemas.PACKET_COLUMNS + schemas.GRAB_COLUMNS)
+
+
 def _read(spark: SparkSession, table, cols: list[str]) -> DataFrame:
+    """The keyed table's current rows, or no rows of those columns when no batch ever ran."""
     rows = table.read(spark)
-    return rows.select(*cols)
+    if rows is None:
+        return spark.createDataFrame([], schemas.struct_of([(c, _TYPES[c]) for c in cols]))
+    return rows.select(*[f"`{c}`" for c in cols])
 
 
 def stream_ingest(spark: SparkSession, root: str) -> DataFrame:

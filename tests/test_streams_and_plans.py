@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from packetlake import schemas
@@ -73,3 +75,21 @@ def test_batch_metrics_cover_every_ledger_message(spark, sf001):
     for r in messages.groupBy("topic", "partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect():
         assert bounds[(r["topic"], r["partition"])] == (r["lo"], r["hi"])
     assert all(r["duration_ms"] >= 0 and r["batch_id"] >= 0 for r in metrics)
+
+
+@pytest.mark.parametrize("name", ["daily_report", "game_stats", "geo_enrich", "jdbc_window_extract",
+                                  "grab_details", "rank_recharges", "registration_geo"])
+def test_plans_have_no_pairwise_joins_or_row_expansion(spark, sf001, name):
+    from packetlake.jobs import extraction, report, store
+    fn = next(getattr(m, name) for m in (report, store, extraction) if hasattr(m, name))
+    plan = fn(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for node in ("BroadcastNestedLoopJoin", "CartesianProduct", "Expand "):
+        assert node not in plan, (name, node)
+
+
+def test_stream_over_an_empty_folder_gives_typed_empty_table(spark, tmp_path):
+    from packetlake.jobs import streams
+    src = tmp_path / "landed"
+    src.mkdir()
+    df = streams.stream_ingest(spark, str(src))
+    assert df.count() == 0 and df.columns == ingest.LEDGER_NAMES
