@@ -57,6 +57,19 @@ class KeyedTable:
         return current.drop("batch")
 
 
+def compact_to(spark: SparkSession, table: KeyedTable, path: str) -> KeyedTable:
+    """Writes ``table``'s current rows as the first batch of a new keyed table at ``path``.
+
+    A long-running stream can move to the compacted table (as its seed batch)
+    so reads no longer merge every earlier batch; nothing is deleted here.
+    """
+    current = table.read(spark)
+    compacted = KeyedTable(path, table.key, table.order, table.keep)
+    if current is not None:
+        compacted.write_batch(current, 0)
+    return compacted
+
+
 def upsert_by_key(spark: SparkSession, df: DataFrame, path: str, key: str, order: list[str],
                   batch_id: int = 0) -> DataFrame:
     """Writes ``df`` as one batch of the keyed table at ``path`` and returns the table as read back."""

@@ -42,3 +42,13 @@ def test_keyed_upsert_is_idempotent(spark, tmp_path):
     assert once == twice == [("a", 2, "y"), ("b", 1, "z")]
     later = sinks.upsert_by_key(spark, rows.where("k = 'b'").withColumn("v", F.lit(5)), path, "k", ["v"], batch_id=1)
     assert sorted(later.collect()) == [("a", 2, "y"), ("b", 5, "z")]
+
+
+def test_compaction_keeps_current_rows(spark, tmp_path):
+    rows = spark.createDataFrame([("a", 1), ("a", 3), ("b", 2)], "k string, v int")
+    table = sinks.KeyedTable(str(tmp_path / "t"), "k", ["v"])
+    table.write_batch(rows, 0)
+    table.write_batch(rows.withColumn("v", F.col("v") + 10).where("k = 'b'"), 1)
+    compacted = sinks.compact_to(spark, table, str(tmp_path / "t2"))
+    assert sorted(compacted.read(spark).collect()) == sorted(table.read(spark).collect()) == [("a", 3), ("b", 12)]
+    assert spark.read.parquet(compacted.path).select("batch").distinct().count() == 1
