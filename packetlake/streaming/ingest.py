@@ -137,6 +137,23 @@ def ingest_cdc(stream: DataFrame, paths: StreamPaths, app_code: str = codes.DEFA
     run_until_caught_up(stream, paths, handle, name)
 
 
+# Largest number of distinct batch keys sent to every task to find their stored copies.
+BROADCAST_KEY_LIMIT = 5_000_000
+
+
+def stored_matches(stored_keys: DataFrame, keys: DataFrame) -> DataFrame:
+    """The batch keys that are already stored.
+
+    A micro-batch is small next to the store: when its distinct keys number at
+    most ``BROADCAST_KEY_LIMIT`` they are broadcast and the stored key column
+    is probed map-side, with no shuffle of the store; beyond that the semi join
+    shuffles both sides.
+    """
+    small = keys.count() <= BROADCAST_KEY_LIMIT
+    probe = F.broadcast(keys) if small else keys
+    return stored_keys.join(probe, "unique_id", "left_semi")
+
+
 def replay_ledger(stream: DataFrame, stored: DataFrame, paths: StreamPaths, name: str = "ledger_replay") -> None:
     """Repair feed: inserts ledger facts that are not stored yet; stored facts never change.
 
@@ -153,8 +170,9 @@ def replay_ledger(stream: DataFrame, stored: DataFrame, paths: StreamPaths, name
         batch.persist()
         rows, rejects = messages.parse_ledger_messages(batch, (codes.EVENT_LEDGER + codes.REPLAY_SUFFIX,))
         _write_rejects(rejects, paths, batch_id)
-        rows.select("unique_id").distinct().write.mode("overwrite").parquet(f"{seen}/batch={batch_id:012d}")
-        new = rows.join(stored_keys, "unique_id", "left_anti")
+        keys = rows.select("unique_id").distinct()
+        keys.write.mode("overwrite").parquet(f"{seen}/batch={batch_id:012d}")
+        new = rows.join(stored_matches(stored_keys, keys), "unique_id", "left_anti")
         inserted.write_batch(new, batch_id)
         recharge_table.write_batch(new.where(F.col("billt_id").isin(list(codes.RECHARGE_TYPES))), batch_id)
         batch.unpersist()

@@ -93,3 +93,11 @@ def test_stream_over_an_empty_folder_gives_typed_empty_table(spark, tmp_path):
     src.mkdir()
     df = streams.stream_ingest(spark, str(src))
     assert df.count() == 0 and df.columns == ingest.LEDGER_NAMES
+
+
+def test_stored_matches_probe_the_store_with_a_broadcast(spark):
+    stored_keys = spark.createDataFrame([(f"op1_{i}",) for i in range(1000)], "unique_id string")
+    keys = spark.createDataFrame([("op1_5",), ("op1_5000",), (None,)], "unique_id string")
+    hits = ingest.stored_matches(stored_keys, keys)
+    assert [r[0] for r in hits.collect()] == ["op1_5"]
+    assert "BroadcastHashJoin" in hits._jdf.queryExecution().executedPlan().toString()
