@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from packetlake import codes, schemas
 from packetlake.functions.calendar import format_time, parse_time_text
-from packetlake.sources.stored import pick_version
+from packetlake.sources.stored import pick_version, stored_matches
 
 MALFORMED_JSON = "malformed_json"
 BROKER = ["topic", "partition", "offset"]
@@ -79,10 +79,11 @@ def keep_event(rows: DataFrame, event: str) -> DataFrame:
 def missing_rows(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Incoming rows whose ``unique_id`` is not stored yet; the first message per key.
 
-    The anti join is on the key alone; at runtime Spark can push a bloom filter
-    of the incoming keys into the stored side.
+    The stored keys are probed with the incoming keys (broadcast when their
+    number is within a fixed bound), so the store's key column is not shuffled.
     """
-    new = parsed.join(stored.select("unique_id").distinct(), on="unique_id", how="left_anti")
+    keys = parsed.select("unique_id").distinct()
+    new = parsed.join(stored_matches(stored.select("unique_id"), keys), on="unique_id", how="left_anti")
     first = pick_version(new, "unique_id", BROKER_ORDER, latest=False)
     return first.select(*BROKER, *[n for n, _ in schemas.LEDGER_COLUMNS])
 

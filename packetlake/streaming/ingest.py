@@ -22,6 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from packetlake import codes, schemas
 from packetlake.sources import cdc, messages
 from packetlake.sources.sinks import KeyedTable
+from packetlake.sources.stored import stored_matches
 
 LEDGER_NAMES = [n for n, _ in schemas.LEDGER_COLUMNS]
 MEMBER_NAMES = [n for n, _ in schemas.MEMBER_COLUMNS]
@@ -137,23 +138,6 @@ def ingest_cdc(stream: DataFrame, paths: StreamPaths, app_code: str = codes.DEFA
     run_until_caught_up(stream, paths, handle, name)
 
 
-# Largest number of distinct batch keys sent to every task to find their stored copies.
-BROADCAST_KEY_LIMIT = 5_000_000
-
-
-def stored_matches(stored_keys: DataFrame, keys: DataFrame) -> DataFrame:
-    """The batch keys that are already stored.
-
-    A micro-batch is small next to the store: when its distinct keys number at
-    most ``BROADCAST_KEY_LIMIT`` they are broadcast and the stored key column
-    is probed map-side, with no shuffle of the store; beyond that the semi join
-    shuffles both sides.
-    """
-    small = keys.count() <= BROADCAST_KEY_LIMIT
-    probe = F.broadcast(keys) if small else keys
-    return stored_keys.join(probe, "unique_id", "left_semi")
-
-
 def replay_ledger(stream: DataFrame, stored: DataFrame, paths: StreamPaths, name: str = "ledger_replay") -> None:
     """Repair feed: inserts ledger facts that are not stored yet; stored facts never change.
 

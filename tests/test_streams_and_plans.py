@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from packetlake import schemas
 from packetlake.jobs import store
-from packetlake.sources.stored import pick_version
+from packetlake.sources.stored import pick_version, stored_matches
 from packetlake.streaming import ingest
 
 T = dt.datetime
@@ -98,6 +98,6 @@ def test_stream_over_an_empty_folder_gives_typed_empty_table(spark, tmp_path):
 def test_stored_matches_probe_the_store_with_a_broadcast(spark):
     stored_keys = spark.createDataFrame([(f"op1_{i}",) for i in range(1000)], "unique_id string")
     keys = spark.createDataFrame([("op1_5",), ("op1_5000",), (None,)], "unique_id string")
-    hits = ingest.stored_matches(stored_keys, keys)
+    hits = stored_matches(stored_keys, keys)
     assert [r[0] for r in hits.collect()] == ["op1_5"]
     assert "BroadcastHashJoin" in hits._jdf.queryExecution().executedPlan().toString()
