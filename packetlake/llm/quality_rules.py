@@ -39,7 +39,8 @@ def _windows() -> Column:
     """Sorted hashes of all three-word windows of ``w``, each with its place in the low ``bits`` bits."""
     shifted = lambda x: F.call_function("shiftleft", x, F.col("bits"))
     hashed = lambda word, i: shifted(F.xxhash64(word, F.get("w", i + 1), F.get("w", i + 2))).bitwiseOR(i.cast("bigint"))
-    return F.sort_array(F.transform("w", hashed))
+    # An array that can't hold nulls is sorted as plain numbers.
+    return F.sort_array(F.transform("w", lambda word, i: F.coalesce(hashed(word, i), F.lit(0).cast("bigint"))))
 
 
 def _repeated_places() -> Column:
