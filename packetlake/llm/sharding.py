@@ -31,11 +31,11 @@ def slot_loads(records: DataFrame, size: Column, slots: int = SLOTS) -> tuple[li
 
 
 def first_map(loads: list[int], shards: int) -> list[int]:
-    """Shard of each slot: the heaviest slot left goes to the lightest shard, and of equals to the one with fewest slots."""
-    heap, held = [(0, 0, shard) for shard in range(shards)], [0] * len(loads)
-    for at in sorted(range(len(loads)), key=lambda i: (-loads[i], i)):
-        load, slots, held[at] = heap[0]
-        heapq.heapreplace(heap, (load + loads[at], slots + 1, held[at]))
+    """Shard of each slot: the heaviest slot left goes to the lightest shard; empty slots are dealt in turn."""
+    heap, held = [(0, shard) for shard in range(shards)], [at % shards for at in range(len(loads))]
+    for at in sorted((i for i, load in enumerate(loads) if load), key=lambda i: (-loads[i], i)):
+        load, held[at] = heap[0]
+        heapq.heapreplace(heap, (load + loads[at], held[at]))
     return held
 
 
