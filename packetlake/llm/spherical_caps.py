@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from packetlake.llm.components import components
 from packetlake.session import materialize
 
+#: Blocks of dimensions and directions in each: 65,536 filters.  More directions suit tables of many millions of vectors of one label.
 BLOCKS = 4
-DIRECTIONS = 64
-MARGIN = 0.15
+DIRECTIONS = 16
+#: Vectors of cosine 0.98 were at most 0.06 apart in the score of the other's best filter.
+MARGIN = 0.075
 SEED = 7
 #: Vectors of one filter that one task compares with each other at a time.
 SIDE = 1024
