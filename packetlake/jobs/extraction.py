@@ -9,6 +9,7 @@ extraction log, both below the session's shared folder.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -103,41 +104,65 @@ def backfill_extract(spark: SparkSession, root: str, app_code: str = codes.DEFAU
     return done.select(*TENANT, "condition_stime", "condition_etime", "data_count", "remark", "status")
 
 
-def retry_failed_windows(spark: SparkSession, root: str, now=None) -> DataFrame:
-    """Reloads failed or unfinished slices that are due, and logs the attempt with retry + 1.
+# The landed table of each extracted event code: facts keep their first landed version, states their latest.
+FACTS = {codes.EVENT_LEDGER: "ledger", codes.EVENT_PACKETS: "packets", codes.EVENT_GRABS: "grabs"}
+STATES = {codes.EVENT_USERS: "members", codes.EVENT_CASH_DRAWS: "cash_draws", codes.EVENT_RECHARGE_ORDERS: "recharge_orders"}
+
+
+def _rows_of_slices(slices: DataFrame, rows: DataFrame, time_col: str) -> DataFrame:
+    """Rows with the ``slice`` that holds them, joined on tenant and hour so that a tenant's rows don't meet all its slices."""
+    hour = lambda time: F.floor(F.unix_seconds(time) / 3600)
+    hours = slices.withColumn("_hour", F.explode(F.sequence(hour("condition_stime"), hour("condition_etime"))))
+    hours = hours.select(F.col("id").alias("slice"), *TENANT, "condition_stime", "condition_etime", "_hour")
+    held = rows.withColumn("_hour", hour(time_col)).join(hours, [*TENANT, "_hour"])
+    inside = (F.col(time_col) >= F.col("condition_stime")) & (F.col(time_col) < F.col("condition_etime"))
+    return held.where(inside).select("slice", *rows.columns)
+
 
-    The due slices lie in a two-hour window of the log, so the source is first
-    cut to their overall time bounds (pushed into the scan); the remaining rows
-    join the slices on tenant with the slice bounds as a residual condition.
+def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str) -> DataFrame:
+    """(id, data_count) of the slices in ``due`` whose rows were written to the target of their event code.
+
+    Slices of a table that can't be read or written are missing from the result.
     """
-    t = Tables(spark, root)
-    log = t.extract_log
-    if now is None:
-        now = _latest_log_time(log, 10 * 60)
-    due = extract.due_retries(log, now)
-    lo, hi = due.agg(F.min(F.unix_seconds("condition_stime")), F.max(F.unix_seconds("condition_etime"))).first()
-    if lo is None:
-        return due
+    t, counts = Tables(spark, root), due.select("id", F.lit(0).cast("bigint").alias("data_count")).limit(0)
+    for event, table in {**FACTS, **STATES}.items():
+        slices, fact = due.where(F.col("event_code") == event), event in FACTS
+        order, time_col = (["landed_at", "money"], "create_time") if fact else (["last_update_time", "landed_at"], "last_update_time")
+        try:
+            rows = stored.pick_version(getattr(t, table), "unique_id", order, latest=not fact)
+            _rows_of_slices(slices, rows, time_col).write.parquet(f"{folder}/loaded/{table}")
+            found = spark.read.parquet(f"{folder}/loaded/{table}")
+            target = sinks.KeyedTable(f"{folder}/target/{table}", "unique_id", order, "first" if fact else "last")
+            target.write_batch(found.drop("slice").distinct(), 0)
+        except PySparkException:
+            continue
+        n = found.groupBy(F.col("slice").alias("id")).agg(F.count("*").alias("data_count"))
+        counts = counts.unionByName(slices.select("id").join(n, "id", "left").select("id", F.coalesce("data_count", F.lit(0)).alias("data_count")))
+    return counts
+
+
+def retry_failed_windows_reload(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Due slices after their reload: rows loaded from the table of their event code, status and attempts.
+
+    The log gets a new row per slice: finished with its count, or, if its rows could not be
+    loaded, with the old status.  The attempt counts either way.
+    """
+    log = Tables(spark, root).extract_log
+    now = _latest_log_time(log, 10 * 60) if now is None else now
     folder = run_folder(spark, "retry_failed_windows")
-    lo_ts, hi_ts = F.timestamp_seconds(F.lit(lo)), F.timestamp_seconds(F.lit(hi))
-    rows = stored.stored_ledger(t.ledger).where((F.col("create_time") >= lo_ts) & (F.col("create_time") < hi_ts))
-    slices = due.where(F.col("event_code") == codes.EVENT_LEDGER).alias("s")
-    joined = rows.alias("r").join(
-        slices,
-        (F.col("r.app_code") == F.col("s.app_code")) & (F.col("r.owner_code") == F.col("s.owner_code"))
-        & (F.col("r.create_time") >= F.col("s.condition_stime"))
-        & (F.col("r.create_time") < F.col("s.condition_etime")), "inner")
-    target = sinks.KeyedTable(f"{folder}/target", "unique_id", ["landed_at", "money"], keep="first")
-    target.write_batch(joined.select("r.*").distinct(), 0)
-    counts = joined.groupBy(F.col("s.id").alias("id")).agg(F.count(F.lit(1)).alias("data_count"))
-    updated = (log.drop("retry", "data_count")
-               .join(due.select("id", "retry"), "id", "inner")
-               .join(counts, "id", "left")
-               .withColumn("status", F.lit(extract.STATUS_DONE).cast("int"))
-               .withColumn("data_count", F.coalesce(F.col("data_count"), F.lit(0)).cast("bigint"))
+    due = extract.due_retries(log, now)
+    loaded = reload_slices(spark, root, due, folder)
+    updated = (extract.current_slices(log).drop("retry", "data_count").join(due.select("id", "retry"), "id").join(loaded, "id", "left")
+               .withColumn("status", F.when(F.col("data_count").isNotNull(), extract.STATUS_DONE).otherwise(F.col("status")).cast("int"))
                .withColumn("update_time", as_timestamp(now)))
     updated.select(*log.columns).write.mode("append").parquet(f"{folder}/extract_log")
-    return due
+    return spark.read.parquet(f"{folder}/extract_log").select(
+        "id", *extract.FEED, "condition_stime", "condition_etime", "data_count", "status", "retry")
+
+
+def retry_failed_windows(spark: SparkSession, root: str, now=None) -> DataFrame:
+    """Reloads failed or unfinished slices that are due, and logs the attempt with retry + 1."""
+    return retry_failed_windows_reload(spark, root, now).drop("data_count", "status")
 
 
 def extract_with_overlap(spark: SparkSession, root: str, start="2024-06-01", end="2024-06-02",

@@ -174,10 +174,14 @@ def daily_user_profit(details: DataFrame) -> DataFrame:
     return with_segments(_by_day(details)).groupBy(*TENANT_DAY_SEGMENT).agg(money_sum("money").alias("user_profit"))
 
 
-def approx_daily_active_users(details: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users with any entry per tenant, day and segment (HyperLogLog++)."""
+def approx_daily_active_users(details: DataFrame, precision: int = 14) -> DataFrame:
+    """Approximate distinct users with any entry per tenant, day and segment.
+
+    A sketch keeps the users themselves while they are few, so small counts are exact;
+    with 2^14 registers the standard error is under 1%.
+    """
     return with_segments(_by_day(details)).groupBy(*TENANT_DAY_SEGMENT).agg(
-        F.approx_count_distinct("user_id", rsd).cast("bigint").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", precision)).cast("bigint").alias("approx_users"))
 
 
 def ledger_by_type(details: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlake import codes
+from packetlake.sources.stored import pick_version
 from packetlake.sources.tables import as_timestamp
 
 FEED = ["app_code", "owner_code", "event_code", "data_source"]
@@ -104,8 +105,15 @@ def feed_freshness(log: DataFrame) -> DataFrame:
     )
 
 
+def current_slices(log: DataFrame) -> DataFrame:
+    """The current row of each slice: the one updated last, and of equals the finished one."""
+    ranked = log.withColumn("_done", (F.col("status") == STATUS_DONE).cast("int"))
+    return pick_version(ranked, "id", ["update_time", "_done"], latest=True).drop("_done")
+
+
 def due_retries(log: DataFrame, now) -> DataFrame:
     """Failed or unfinished slices logged 3 to 120 minutes before ``now`` with retries left."""
+    log = current_slices(log)
     now_ts = as_timestamp(now)
     retry = F.coalesce(F.col("retry"), F.lit(0))
     due = ((F.col("status") <= 0) & (retry < MAX_RETRIES)
@@ -142,21 +150,21 @@ def fixed_slices(feeds: DataFrame, start, end, step: int) -> DataFrame:
 
 
 def rows_in_slices(rows: DataFrame, slices: DataFrame, step: int, keys: list[str],
-                   time_col: str = "create_time") -> DataFrame:
+                   time_col: str = "create_time", overlap: int = codes.LATENESS_SECONDS) -> DataFrame:
     """Rows paired with each slice (of the same ``keys``) that holds them.
 
     ``slices`` carry ``_origin``, ``k``, ``condition_stime`` and
     ``condition_etime``: slice k's own step is ``[_origin + k*step,
-    _origin + (k+1)*step)``, and it may start up to one step earlier (an
-    overlap) and end earlier (a cut).  A row can sit in the slice of its own
-    step and, inside an overlap, in the next one; both candidates come from
+    _origin + (k+1)*step)``, and it may start up to ``overlap`` seconds earlier
+    and end earlier (a cut).  A row can sit in the slice of its own step and in
+    the following ones that reach back to it; these candidates come from
     arithmetic and are checked against the slice bounds, so the join is an
     equi-join on ``keys``, ``_origin`` and ``k``.
     """
     origins = slices.select(*keys, "_origin").distinct()
     with_origin = rows.join(origins, on=keys, how="inner")
     k0 = slice_index(F.col(time_col), F.col("_origin"), step)
-    cand = with_origin.withColumn("k", F.explode(F.array(k0, k0 + 1)))
+    cand = with_origin.withColumn("k", F.explode(F.array(*(k0 + i for i in range(-(-overlap // step) + 1)))))
     bounds = slices.select(*keys, "_origin", "k", "condition_stime", "condition_etime").distinct()
     joined = cand.join(bounds, on=keys + ["_origin", "k"], how="inner")
     return joined.where((F.col(time_col) >= F.col("condition_stime")) & (F.col(time_col) < F.col("condition_etime")))

@@ -21,8 +21,14 @@ BROKER_ORDER = ["broker_time", "partition", "offset"]
 
 
 def is_json_object(value: Column) -> Column:
-    """True when the text is one JSON object."""
-    return F.coalesce(F.json_object_keys(value).isNotNull() & value.rlike(r"^\s*\{"), F.lit(False))
+    """True when the text is one JSON object with nothing after it.
+
+    Spark's readers stop at the end of the first value.  As the only element of a list and
+    as the only field of an object, a text with anything more is malformed or counts as two.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    field = F.size(F.json_object_keys(F.concat(F.lit('{"v":'), value, F.lit("}")))) == 1
+    return F.coalesce(value.rlike(r"^\s*\{") & alone & field, F.lit(False))
 
 
 def message_rejects(messages: DataFrame) -> DataFrame:

@@ -134,18 +134,10 @@ def current_versions(df: DataFrame) -> DataFrame:
     return pick_version(df, "unique_id", ["last_update_time", "landed_at"], latest=True)
 
 
-# Largest number of distinct incoming keys sent to every task to find their stored copies.
-BROADCAST_KEY_LIMIT = 5_000_000
-
-
 def stored_matches(stored_keys: DataFrame, keys: DataFrame) -> DataFrame:
     """The incoming keys that are already stored.
 
-    Incoming rows (a micro-batch, a repair feed) are small next to the store:
-    when their distinct keys number at most ``BROADCAST_KEY_LIMIT`` they are
-    broadcast and the stored key column is probed map-side, with no shuffle of
-    the store; beyond that the semi join shuffles both sides.
+    Spark broadcasts the incoming keys when their measured size allows it and shuffles
+    both sides otherwise.
     """
-    small = keys.count() <= BROADCAST_KEY_LIMIT
-    probe = F.broadcast(keys) if small else keys
-    return stored_keys.join(probe, "unique_id", "left_semi")
+    return stored_keys.join(keys, "unique_id", "left_semi")

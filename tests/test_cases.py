@@ -199,3 +199,39 @@ def test_spine_is_empty_for_an_empty_range(spark):
 def test_time_bounds_accept_text_and_dates(spark):
     df = spark.createDataFrame([(T(2024, 1, 1, 23, 59, 59),)], "t timestamp")
     assert df.where(F.col("t") < as_timestamp("2024-01-02")).count() == 1
+
+
+def test_text_after_a_json_object_is_rejected(spark):
+    """Made-up message values: only one object with nothing after it counts."""
+    from packetlake.sources.messages import is_json_object
+    good = ['{"a": 1}', ' {"a": {"b": [1, "]}"]}} ', "{}"]
+    bad = ['{"a": 1} junk', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": 1}]', '{"a": 1}}', '{"a": 1}] []', "[1]", "", None, "x", '{"a"']
+    rows = spark.createDataFrame([(v,) for v in good + bad], "value string")
+    assert [r[0] for r in rows.select(is_json_object(rows.value)).collect()] == [True] * len(good) + [False] * len(bad)
+
+
+def test_small_user_counts_are_exact(spark):
+    from pyspark.sql import functions as F
+    users = spark.range(20_000 * 20).select((F.col("id") % 20_000).alias("g"), F.xxhash64("id").alias("user_id"))
+    counts = users.groupBy("g").agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", 14)).alias("n"))
+    assert counts.where("n != 20").count() == 0
+
+
+def test_short_slices_hold_every_row_of_their_overlap(spark):
+    from pyspark.sql import functions as F
+    from packetlake.sources import extract
+    feed = spark.sql("SELECT 'a' app_code, 'o' owner_code, 'sk_bill' event_code, 'd' data_source, timestamp'2024-06-01 00:00:00' last_etime")
+    rows = spark.range(-400, 1300, 7).select(F.lit("a").alias("app_code"), F.lit("o").alias("owner_code"),
+                                             F.timestamp_seconds(F.unix_seconds(F.lit("2024-06-01").cast("timestamp")) + F.col("id")).alias("create_time"))
+    for step in (100, 300, 3600):
+        slices = extract.incremental_slices(feed, "2024-06-01 00:20:00", step)
+        counted = extract.count_slices(slices, extract.rows_in_slices(rows, slices, step, ["app_code", "owner_code"]), ["app_code", "owner_code"])
+        times = [r[0] for r in rows.select("create_time").collect()]
+        assert all(r.data_count == sum(r.condition_stime <= t < r.condition_etime for t in times) for r in counted.collect())
+
+
+def test_retries_load_every_event_code(spark, sf001):
+    from packetlake.jobs.extraction import retry_failed_windows_reload
+    found = retry_failed_windows_reload(spark, sf001).collect()
+    assert all(r.status == 1 and r.data_count is not None and r.retry > 0 for r in found)
+    assert len({r.event_code for r in found if r.data_count}) > 1
