@@ -114,6 +114,48 @@ def stream_ingest_grabs(spark: SparkSession, root: str) -> DataFrame:
     return _ingest_table(spark, root, codes.EVENT_GRABS, schemas.GRAB_COLUMNS)
 
 
+def _landed_columns(landed: DataFrame) -> list[tuple[str, str]]:
+    return [(name, kind) for name, kind in landed.dtypes if name != "landed_at"]
+
+
+def _ingest_states(spark: SparkSession, root: str, event: str, landed: DataFrame) -> DataFrame:
+    paths, columns = _paths(spark, f"stream_ingest_{event}"), _landed_columns(landed)
+    feed = ingest.file_message_stream(spark, root, "feed_messages")
+    ingest.ingest_states(feed, stored.current_versions(landed), paths, event, columns)
+    return ingest.state_table(paths, event).read(spark).select(*(f"`{name}`" for name, _ in columns))
+
+
+def stream_ingest_cash_draws(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed withdrawal-request table seeded with the stored requests and kept from their messages."""
+    return _ingest_states(spark, root, codes.EVENT_CASH_DRAWS, Tables(spark, root).cash_draws)
+
+
+def stream_ingest_recharge_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Keyed recharge-order table seeded with the stored orders and kept from their messages."""
+    return _ingest_states(spark, root, codes.EVENT_RECHARGE_ORDERS, Tables(spark, root).recharge_orders)
+
+
+def _replay_facts(spark: SparkSession, root: str, event: str, landed: DataFrame) -> DataFrame:
+    paths, columns = _paths(spark, f"stream_replay_{event}"), _landed_columns(landed)
+    fed = ingest.replay_facts(ingest.file_message_stream(spark, root, "feed_messages"), paths, event, columns).read(spark)
+    names = [f"`{name}`" for name, _ in columns]
+    if fed is None:
+        return landed.select(*names).limit(0)
+    held = stored.stored_matches(landed, fed.select("unique_id"))
+    held = stored.pick_version(held, "unique_id", ["landed_at", "money"], latest=False)
+    return held.select(*names).union(fed.join(held.select("unique_id"), "unique_id", "left_anti").select(*names))
+
+
+def stream_replay_packets(spark: SparkSession, root: str) -> DataFrame:
+    """Repair feed of packets: stored packets unchanged, missing ones from their first message."""
+    return _replay_facts(spark, root, codes.EVENT_PACKETS, Tables(spark, root).packets)
+
+
+def stream_replay_grabs(spark: SparkSession, root: str) -> DataFrame:
+    """Repair feed of grabs: stored grabs unchanged, missing ones from their first message."""
+    return _replay_facts(spark, root, codes.EVENT_GRABS, Tables(spark, root).grabs)
+
+
 def stream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch row count, offset range per partition and duration of the ledger stream."""
     Tables(spark, root)

@@ -16,6 +16,7 @@ from packetlake.functions.calendar import format_time, parse_time_text
 from packetlake.sources.stored import pick_version, stored_matches
 
 MALFORMED_JSON = "malformed_json"
+MISSING_KEY = "missing_key"
 BROKER = ["topic", "partition", "offset"]
 BROKER_ORDER = ["broker_time", "partition", "offset"]
 
@@ -31,12 +32,17 @@ def is_json_object(value: Column) -> Column:
     return F.coalesce(value.rlike(r"^\s*\{") & alone & field, F.lit(False))
 
 
-def message_rejects(messages: DataFrame) -> DataFrame:
-    """Messages whose value is not one JSON object, as reject rows with the raw value."""
-    return messages.where(~is_json_object(F.col("value"))).select(
+def reject_rows(messages: DataFrame, reason: str) -> DataFrame:
+    """Messages as reject rows with the raw value."""
+    return messages.select(
         F.lit("messages").alias("source"),
         F.concat_ws(":", "topic", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("ref"),
-        F.lit(MALFORMED_JSON).alias("reason"), F.col("value").alias("raw"))
+        F.lit(reason).alias("reason"), F.col("value").alias("raw"))
+
+
+def message_rejects(messages: DataFrame) -> DataFrame:
+    """Messages whose value is not one JSON object, as reject rows."""
+    return reject_rows(messages.where(~is_json_object(F.col("value"))), MALFORMED_JSON)
 
 
 def typed_field(text: Column, sql_type: str) -> Column:

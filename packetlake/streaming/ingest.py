@@ -198,6 +198,49 @@ def ingest_users(stream: DataFrame, paths: StreamPaths, topic: str = codes.EVENT
     run_until_caught_up(stream.where(F.col("topic") == topic), paths, handle, name)
 
 
+def _keyed_rows(batch: DataFrame, event: str, columns: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+    """(typed rows of ``event``, rejects) of a batch; a message without a ``unique_id`` is a reject too."""
+    keyed = F.get_json_object("value", "$.unique_id").isNotNull()
+    rows, malformed = messages.parse_messages(batch, columns)
+    unkeyed = batch.where(messages.is_json_object(F.col("value")) & ~keyed)
+    return (messages.keep_event(rows.where("unique_id IS NOT NULL"), event),
+            malformed.unionByName(messages.reject_rows(unkeyed, messages.MISSING_KEY)))
+
+
+def state_table(paths: StreamPaths, event: str) -> KeyedTable:
+    """Keyed table of mutable rows, ordered as the user table."""
+    return KeyedTable(paths.table(event), "unique_id", users_table(paths).order, keep="last")
+
+
+def ingest_states(stream: DataFrame, current: DataFrame, paths: StreamPaths, event: str,
+                  columns: list[tuple[str, str]], name: str = "states_ingest") -> None:
+    """Upserts the messages of ``event`` into a keyed table that starts from the ``current`` rows."""
+    table = state_table(paths, event)
+    broker = [F.lit(None).cast(kind).alias(c) for c, kind in schemas.MESSAGE_COLUMNS[:4]]
+    table.write_batch(current.select(*broker, *(c for c, _ in columns), F.lit(0).alias("_from_stream")), 0)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, rejects = _keyed_rows(batch, event, columns)
+        _write_rejects(rejects, paths, batch_id)
+        table.write_batch(rows.withColumn("_from_stream", F.lit(1)), batch_id + 1)
+
+    run_until_caught_up(stream.where(F.col("topic") == event), paths, handle, name)
+
+
+def replay_facts(stream: DataFrame, paths: StreamPaths, event: str, columns: list[tuple[str, str]],
+                 name: str = "facts_replay") -> KeyedTable:
+    """The first message of each key in the repair feed of ``event``, however late it comes."""
+    table = KeyedTable(paths.table(event), "unique_id", messages.BROKER_ORDER, keep="first")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows, rejects = _keyed_rows(batch, event, columns)
+        _write_rejects(rejects, paths, batch_id)
+        table.write_batch(rows, batch_id)
+
+    run_until_caught_up(stream.where(F.col("topic") == event + codes.REPLAY_SUFFIX), paths, handle, name)
+    return table
+
+
 def batch_metrics(stream: DataFrame, paths: StreamPaths, name: str = "ledger_metrics") -> None:
     """Ledger ingestion that also records per batch: rows and offset range per partition, duration."""
     table = ledger_table(paths)
