@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlake.llm import (html_text, license_scan, mixing, packing, quality_model, quality_rules, sharding, simhash, site_lines,
@@ -58,7 +58,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(_read(spark, folder, "documents"))
 
 
-def held_out(key: str = "doc_id"):
+def held_out(key: str = "doc_id") -> Column:
     """A fixed fifth of all documents, kept from learning."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % 5 == 0
 
