@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from packetlake import codes
 from packetlake.jobs.common import Tables
-from packetlake.session import run_folder
+from packetlake.session import materialize, run_folder
 from packetlake.sources import extract, sinks, stored
-from packetlake.sources.tables import as_timestamp
+from packetlake.sources.tables import as_timestamp, in_time_range
 
 TENANT = ["app_code", "owner_code"]
 LEDGER_OUT = ["unique_id", "app_code", "owner_code", "event_code", "id", "user_id", "billt_id", "biz_id",
@@ -63,6 +63,11 @@ def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     return extract.feed_freshness(Tables(spark, root).extract_log)
 
 
+def extraction_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per extraction feed, the time ranges that no successful slice ever loaded."""
+    return extract.extraction_gaps(Tables(spark, root).extract_log)
+
+
 def jdbc_window_extract(spark: SparkSession, root: str, start="2024-06-01 00:00:00", end="2024-06-02 00:00:00",
                         step: int = 600) -> DataFrame:
     """The stored ledger read in consecutive time slices, each row with its slice bounds."""
@@ -101,7 +106,7 @@ def backfill_extract(spark: SparkSession, root: str, app_code: str = codes.DEFAU
     rows = stored.stored_ledger(t.ledger).where(
         (F.col("app_code") == app_code) & (F.col("owner_code") == owner_code))
     done = _load_slices(spark, "backfill_extract", slices, rows, step, "renew", now, log_started=False)
-    return done.select(*TENANT, "condition_stime", "condition_etime", "data_count", "remark", "status")
+    return done.select(*extract.FEED, "condition_stime", "condition_etime", "data_count", "remark", "status")
 
 
 # The landed table of each extracted event code: facts keep their first landed version, states their latest.
@@ -119,21 +124,27 @@ def _rows_of_slices(slices: DataFrame, rows: DataFrame, time_col: str) -> DataFr
     return held.where(inside).select("slice", *rows.columns)
 
 
-def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str) -> DataFrame:
+def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str, targets: str, batch: int = 0) -> DataFrame:
     """(id, data_count) of the slices in ``due`` whose rows were written to the target of their event code.
 
+    Each event code has a keyed table below ``targets``, which gets the rows as ``batch``.
     Slices of a table that can't be read or written are missing from the result.
     """
     t, counts = Tables(spark, root), due.select("id", F.lit(0).cast("bigint").alias("data_count")).limit(0)
-    for event, table in {**FACTS, **STATES}.items():
-        slices, fact = due.where(F.col("event_code") == event), event in FACTS
+    spans = due.groupBy("event_code").agg(F.unix_seconds(F.min("condition_stime")), F.unix_seconds(F.max("condition_etime"))).collect()
+    for event, first, last in spans:
+        fact, table = event in FACTS, {**FACTS, **STATES}.get(event)
         order, time_col = (["landed_at", "money"], "create_time") if fact else (["last_update_time", "landed_at"], "last_update_time")
+        if table is None:
+            continue
+        slices = due.where(F.col("event_code") == event)
         try:
-            rows = stored.pick_version(getattr(t, table), "unique_id", order, latest=not fact)
+            near = in_time_range(time_col, *(F.timestamp_seconds(F.lit(second)) for second in (first, last)))
+            rows = stored.pick_version(stored.with_version_in(getattr(t, table), near), "unique_id", order, latest=not fact)
             _rows_of_slices(slices, rows, time_col).write.parquet(f"{folder}/loaded/{table}")
             found = spark.read.parquet(f"{folder}/loaded/{table}")
-            target = sinks.KeyedTable(f"{folder}/target/{table}", "unique_id", order, "first" if fact else "last")
-            target.write_batch(found.drop("slice").distinct(), 0)
+            target = sinks.KeyedTable(f"{targets}/{table}", "unique_id", order, "first" if fact else "last")
+            target.write_batch(found.drop("slice").distinct(), batch)
         except PySparkException:
             continue
         n = found.groupBy(F.col("slice").alias("id")).agg(F.count("*").alias("data_count"))
@@ -141,6 +152,45 @@ def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str) -
     return counts
 
 
+def run_extraction(spark: SparkSession, root: str, log: sinks.KeyedTable, folder: str, now, step: int = 3600) -> None:
+    """One scheduled run: every feed from its last successful slice to ``now``, and the failed slices that are due.
+
+    New slices are logged as started before they are read.  A slice that could not be loaded is
+    logged as failed if it is new and keeps its status otherwise; its attempt counts.
+    """
+    known, columns = log.read(spark), log.read(spark).columns
+    batch = log.log(spark).agg(F.max("batch")).first()[0] + 1
+    new = extract.log_rows(extract.incremental_slices(extract.latest_watermark(known), now, step), extract.STATUS_STARTED, None, now)
+    log.write_batch(new.select(columns), batch)
+    current, bounds = log.read(spark), ["id", *extract.FEED, "condition_stime", "condition_etime", "retry"]
+    started = current.join(new.select("id"), "id", "left_semi").select(bounds)
+    todo = materialize(started.unionByName(extract.due_retries(known, now).select(bounds)), "extraction_slices")
+    loaded = reload_slices(spark, root, todo, f"{folder}/run={batch}", f"{folder}/target", batch)
+    status = (F.when(F.col("data_count").isNotNull(), extract.STATUS_DONE).when(F.col("retry") == 0, extract.STATUS_WRITE_FAILED)
+              .otherwise(F.col("status")).cast("int"))
+    ended = (current.drop("retry", "data_count").join(todo.select("id", "retry"), "id").join(loaded, "id", "left")
+             .withColumns({"status": status, "update_time": as_timestamp(now)}))
+    log.write_batch(ended.select(columns), batch + 1)
+
+
+def scheduled_extraction(spark: SparkSession, root: str, minutes: tuple[int, ...] = (10, 180, 360), step: int = 3600,
+                         folder: str | None = None) -> DataFrame:
+    """Extraction runs so many ``minutes`` after the newest logged slice, each on the log that the run before left.
+
+    The log and the target tables lie in ``folder``; a later call with the same folder carries
+    on from there.  Returns every slice added or retried by the runs, in its last state.
+    """
+    folder = folder or run_folder(spark, "scheduled_extraction")
+    log = sinks.KeyedTable(f"{folder}/extract_log", "id", [])
+    if log.log(spark) is None:
+        log.write_batch(extract.current_slices(Tables(spark, root).extract_log), 0)
+    for now in [_latest_log_time(log.read(spark), 60 * after) for after in minutes]:
+        run_extraction(spark, root, log, folder, now, step)
+    touched = log.log(spark).where("batch > 0").select("id")
+    return log.read(spark).join(touched, "id", "left_semi").select(
+        *extract.FEED, "condition_stime", "condition_etime", "data_count", "status", "retry")
+
+
 def retry_failed_windows_reload(spark: SparkSession, root: str, now=None) -> DataFrame:
     """Due slices after their reload: rows loaded from the table of their event code, status and attempts.
 
@@ -151,7 +201,7 @@ def retry_failed_windows_reload(spark: SparkSession, root: str, now=None) -> Dat
     now = _latest_log_time(log, 10 * 60) if now is None else now
     folder = run_folder(spark, "retry_failed_windows")
     due = extract.due_retries(log, now)
-    loaded = reload_slices(spark, root, due, folder)
+    loaded = reload_slices(spark, root, due, folder, f"{folder}/target")
     updated = (extract.current_slices(log).drop("retry", "data_count").join(due.select("id", "retry"), "id").join(loaded, "id", "left")
                .withColumn("status", F.when(F.col("data_count").isNotNull(), extract.STATUS_DONE).otherwise(F.col("status")).cast("int"))
                .withColumn("update_time", as_timestamp(now)))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlake.jobs.common import DEFAULT_END, DEFAULT_START, Tables, details, normalized_entries
-from packetlake.operators import games, ledger, recharge, segments
+from packetlake.operators import games, ledger, quality, recharge, retention, segments
 from packetlake.plans import daily_report as report_plan
-from packetlake.session import run_folder
+from packetlake.session import materialize, run_folder
 from packetlake.sources import sinks, stored
 from packetlake.sources.tables import as_date, in_day_range
 
@@ -79,7 +79,7 @@ def classify_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEF
 def normalize_withdrawals(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Normalized entries of the range; the unreadable withdrawals are written to a rejects table."""
     t = Tables(spark, root)
-    kept, rejects = ledger.normalize_withdrawals(stored.read_ledger(t.ledger, start, end))
+    kept, rejects = ledger.normalize_withdrawals(materialize(stored.read_ledger(t.ledger, start, end), "typed_ledger"))
     sinks.write_rejects(rejects, run_folder(spark, "normalize_withdrawals") + "/rejects")
     return kept
 
@@ -160,7 +160,8 @@ def recharge_details(spark: SparkSession, root: str, end=DEFAULT_END) -> DataFra
 
 def rank_recharges(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Recharges of ``[start, end)`` with their lifetime ordinal per user by entry id."""
-    return recharge.rank_recharges(_recharge_details(Tables(spark, root), end), start, end)
+    history = materialize(_recharge_details(Tables(spark, root), end), "recharge_history")
+    return recharge.rank_recharges(history, start, end)
 
 
 def recharge_totals(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -185,6 +186,25 @@ def first_second_recharges(spark: SparkSession, root: str, start=DEFAULT_START,
     return sinks.upsert_by_key(spark, rows, path, "id", ["create_date"])
 
 
+def recharge_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Paid recharge orders against recharges booked in the ledger, per tenant, day and channel type."""
+    t = Tables(spark, root)
+    return recharge.reconcile_orders(stored.current_versions(t.recharge_orders), recharge.filter_recharges(stored.read_ledger(t.ledger)))
+
+
+def registration_retention(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Newly registered users who play on each later day, per tenant, registration day and segment."""
+    t = Tables(spark, root)
+    users = ledger.user_dimension(t.members, ("create_time",))
+    return retention.registration_retention(users, stored.read_ledger(t.ledger, start, end), start, end)
+
+
+def report_days_to_rebuild(spark: SparkSession, root: str) -> DataFrame:
+    """Report days left incomplete because facts landed after the last scheduled refresh of their day."""
+    t = Tables(spark, root)
+    return quality.days_to_rebuild(t.ledger, t.packets, t.grabs)
+
+
 # Games.
 
 def _game_window(start, end):
@@ -282,7 +302,7 @@ def report_json_export(spark: SparkSession, root: str, start=DEFAULT_START, end=
     The documents are what the report store receives: ``create_date`` as
     ``yyyy-MM-dd 00:00:00`` and every metric present.
     """
-    docs = report_plan.report_documents(daily_report(spark, root, start, end))
+    docs = materialize(report_plan.report_documents(daily_report(spark, root, start, end)), "report_documents")
     path = run_folder(spark, "report_json_export")
     docs.select("value").write.text(path)
     return docs

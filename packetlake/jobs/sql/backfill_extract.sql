@@ -2,7 +2,8 @@ WITH st AS (SELECT unique_id, app_code, owner_code, event_code, id, user_id, bil
 sl AS (SELECT TIMESTAMP '2024-06-10 00:00:00' + to_seconds(CAST(k * 3600 AS BIGINT)) AS condition_stime,
               least(TIMESTAMP '2024-06-10 00:00:00' + to_seconds(CAST((k + 1) * 3600 AS BIGINT)), TIMESTAMP '2024-06-11 00:00:00') AS condition_etime
        FROM (SELECT unnest(range(24)) AS k) x)
-SELECT 'rbx' AS app_code, 'gd01' AS owner_code, sl.condition_stime, sl.condition_etime,
+SELECT 'rbx' AS app_code, 'gd01' AS owner_code, 'sk_bill' AS event_code,
+       (SELECT min(data_source) FROM extract_log WHERE app_code = 'rbx' AND owner_code = 'gd01' AND event_code = 'sk_bill') AS data_source, sl.condition_stime, sl.condition_etime,
        (SELECT count(*) FROM st WHERE app_code = 'rbx' AND owner_code = 'gd01' AND create_time >= sl.condition_stime AND create_time < sl.condition_etime) AS data_count,
        'renew' AS remark, 1 AS status
 FROM sl

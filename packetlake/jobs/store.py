@@ -9,7 +9,7 @@ from packetlake import codes, schemas
 from packetlake.functions import calendar, geo, text
 from packetlake.jobs.common import DEFAULT_END, DEFAULT_START, Tables
 from packetlake.operators import ledger, quality, segments
-from packetlake.session import run_folder
+from packetlake.session import materialize, run_folder
 from packetlake.sources import cdc, messages, sinks, stored, tables
 
 SCAN_START = "2024-06-01 00:00:00"
@@ -107,11 +107,18 @@ def publish_json_messages(spark: SparkSession, root: str, start=DEFAULT_START, e
     shared folder, as a broker sink would receive them, and returned.
     """
     t = Tables(spark, root)
-    out = messages.to_json_messages(stored.read_ledger(t.ledger, start, end))
+    out = materialize(messages.to_json_messages(stored.read_ledger(t.ledger, start, end)), "json_messages")
     messages.publish_json(out, path=run_folder(spark, "publish_json_messages"))
     return out
 
 
+def scan_json(spark: SparkSession, root: str) -> DataFrame:
+    """Every field of the landed JSON documents per topic, with the kinds of value it holds."""
+    t = Tables(spark, root)
+    landed = [table.select("topic", "value") for table in (t.messages, t.feed_messages, t.cdc_messages)]
+    return messages.json_fields(landed[0].union(landed[1]).union(landed[2]))
+
+
 # Binlog envelopes.
 
 def cdc_filter(spark: SparkSession, root: str, table: str = codes.EVENT_LEDGER) -> DataFrame:

@@ -97,7 +97,7 @@ def bull_payouts(net: DataFrame) -> DataFrame:
 
 # Per tenant and day money of grab rows: (column, row condition, amount), as SQL.
 _REAL, _HOUSE = "is_real", "NOT is_real"
-_DEATH, _OTHER = "death_flag = 1", "death_flag <> 1"
+_DEATH, _OTHER = "death_flag = 1", "death_flag = 0"
 _MINE_PENALTY = f"type = {codes.GAME_MINE} AND billt_id = {codes.MINE_PENALTY}"
 _MINE_GRAB = f"type = {codes.GAME_MINE} AND billt_id = {codes.MINE_GRAB}"
 GRAB_MONEY_TERMS = [

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from packetlake import codes
-from packetlake.schemas import MONEY_SUM
+from packetlake.schemas import MONEY, MONEY_SUM
 from packetlake.operators.ordinal import ordinal_within
 from packetlake.operators.segments import TENANT, TENANT_DAY_SEGMENT, segment_of, with_segments
+from packetlake.sources.stored import valid_rows
 from packetlake.sources.tables import in_day_range
 
 CHANNEL_SUFFIX = {codes.RECHARGE_ONLINE: 1, codes.RECHARGE_BANK_CARD: 2, codes.RECHARGE_MANUAL: 3}
@@ -101,6 +102,24 @@ def recharge_by_channel(ranked: DataFrame) -> DataFrame:
     return recharge_metrics(ranked).select(*TENANT_DAY_SEGMENT, *CHANNEL_COLUMNS)
 
 
+def reconcile_orders(orders: DataFrame, recharges: DataFrame) -> DataFrame:
+    """Paid recharge orders beside the recharges booked in the ledger, per tenant, day and channel type.
+
+    ``orders`` holds the current state of each order; an order counts on the day it was paid.
+    A side without rows gives 0.
+    """
+    paid = orders.where((F.col("paid_flag") == 1) & F.col("paid_time").isNotNull() & valid_rows(orders)
+                        & F.col("type").isin(list(codes.RECHARGE_TYPES)))
+    sides = (paid.select(*TENANT, F.to_date("paid_time").alias("create_date"), "type", F.lit(1).alias("o"), F.col("amount").alias("order_money"),
+                         F.lit(0).alias("e"), F.lit(0).cast(MONEY).alias("entry_money"))
+             .union(recharges.select(*TENANT, F.to_date("create_time"), "billt_id", F.lit(0), F.lit(0).cast(MONEY), F.lit(1), "money")))
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(MONEY_SUM)
+    return (sides.groupBy(*TENANT, "create_date", "type")
+            .agg(F.sum("o").alias("order_count"), total("order_money").alias("order_amount"),
+                 F.sum("e").alias("entry_count"), total("entry_money").alias("entry_amount"))
+            .withColumn("difference", (F.col("entry_amount") - F.col("order_amount")).cast(MONEY_SUM)))
+
+
 def first_second_recharges(ranked: DataFrame) -> DataFrame:
     """Each user's first and second lifetime recharge in the range, keyed by a hash."""
     rows = ranked.where(F.col("rank").isin(1, 2))

@@ -82,15 +82,3 @@ def report_spine(tenants: DataFrame, start, end) -> DataFrame:
         .select(*TENANT, F.explode(F.sequence(first, last)).alias("create_date"))
         .select(*TENANT, "create_date", F.explode(F.array(*[F.lit(s) for s in (1, 2, 3)])).alias("user_flag"))
     )
-
-
-def densify(spine: DataFrame, metrics: DataFrame, keys: list[str], fill: dict[str, str]) -> DataFrame:
-    """The spine left-joined to ``metrics`` on ``keys``; missing metrics become 0.
-
-    ``fill`` maps each metric column to its SQL type.
-    """
-    joined = spine.join(metrics, on=keys, how="left")
-    return joined.select(
-        *[F.col(c) for c in spine.columns],
-        *[F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c) for c, t in fill.items()],
-    )

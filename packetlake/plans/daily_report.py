@@ -181,6 +181,20 @@ def assemble(spine: DataFrame, tds: list[tuple[DataFrame, list[str]]],
     return spine.sparkSession.sql(sql, **frames)
 
 
+def earlier_entries(entries: DataFrame, users: DataFrame, start, recharges_only: bool) -> DataFrame:
+    """What the report needs of the days before ``start``: each recharge, and the other money summed per tenant, day and kind of user.
+
+    Summed rows have no ``id`` and no user.
+    """
+    rows, _ = ledger.normalize_withdrawals(read_ledger(entries, None, start))
+    if recharges_only:
+        rows = recharge.filter_recharges(rows)
+    single = F.col("billt_id").isin(list(codes.RECHARGE_TYPES))
+    kept = [F.when(single, F.col(c)).alias(c) for c in ("user_id", "id", "billt_id", "create_time")]
+    return (ledger.ledger_details(rows, users).groupBy(*TENANT, F.to_date("create_time").alias("create_date"), "is_real", *kept)
+            .agg(ledger.money_sum("money").alias("money")))
+
+
 def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = None) -> DataFrame:
     """The daily report for days ``[start, end)``.
 
@@ -189,47 +203,41 @@ def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = N
     report, they continue from its day before ``start``, so balances read only
     the range of the ledger (recharge ranks still read all earlier recharges).
 
-    Three inputs feed many aggregates: the user dimension, the ledger details
-    and the grab details.  Each is written once below the session's shared
+    Four inputs feed many aggregates: the user dimension, the ledger details of
+    the range, the reduced earlier entries and the grab details.  Each is written once below the session's shared
     checkpoint folder and read back, so every aggregate reads it instead of
     recomputing its shuffles, and a lost executor costs a re-read, not a
     recompute.
     """
-    users = materialize(ledger.user_dimension(tables.members, recharge.CONTACT_COLUMNS), "report_users")
+    users = materialize(ledger.user_dimension(tables.members), "report_users")
     spine = report_spine(tenant_registry(tables.members, end), start, end)
     window_start = F.to_timestamp(as_date(start)) - F.expr("INTERVAL 1 HOUR")
     window_end = F.to_timestamp(as_date(end))
 
-    # Ledger details: the range, and without history everything before it too.
-    lower = None if history is None else start
-    entries, _ = ledger.normalize_withdrawals(read_ledger(tables.ledger, lower, end))
-    all_details = materialize(ledger.ledger_details(entries, users), "report_ledger_details")
-    details = all_details.where(F.col("create_time") >= F.to_timestamp(as_date(start)))
+    entries, _ = ledger.normalize_withdrawals(read_ledger(tables.ledger, start, end))
+    details = materialize(ledger.ledger_details(entries, users).drop("intro"), "report_ledger_details")
+    older = materialize(earlier_entries(tables.ledger, users, start, recharges_only=history is not None), "report_earlier_entries")
 
     regs = registrations(registered_members(tables.members), spine, start, end, history)
 
     # One shared aggregate per user and type feeds activity, types, withdrawals and profit.
-    all_user_types = ledger.per_user_type(all_details)
-    user_types = all_user_types.where(F.col("create_date") >= as_date(start))
+    user_types = ledger.per_user_type(details)
     by_type = ledger.by_type_from(user_types)
     pivot = ledger.ledger_type_pivot(by_type)
     cash = ledger.withdrawals_from(by_type)
     activity = ledger.activity_from(user_types)
-    opening = None
-    if history is not None:
+    profit, opening = ledger.profit_from(user_types), None
+    if history is None:
+        profit = profit.unionByName(with_segments(older).groupBy(*TENANT_DAY_SEGMENT).agg(ledger.money_sum("money").alias("user_profit")))
+    else:
         opening = (history.where(F.col("create_date") == _day_before(start))
                    .select(*TENANT, "user_flag", F.col("final_balance").alias("opening_balance")))
-    balances = ledger.running_balances(ledger.profit_from(all_user_types), spine, opening)
+    balances = ledger.running_balances(profit, spine, opening)
     adjust = ledger.manual_adjustments(details)
 
     # Recharges: ranks need every recharge before the end.
-    if history is None:
-        recharge_rows = all_details.where(F.col("billt_id").isin(list(codes.RECHARGE_TYPES))).select(
-            "unique_id", "app_code", "owner_code", "id", "user_id", "billt_id", "money", "create_time", "is_real",
-            *recharge.CONTACT_COLUMNS)
-    else:
-        recharge_rows = recharge.recharge_details(
-            recharge.filter_recharges(read_ledger(tables.ledger, None, end)), users, end)
+    ranked = [*TENANT, "user_id", "id", "billt_id", "money", "create_time", "is_real"]
+    recharge_rows = recharge.filter_recharges(details).select(ranked).unionByName(older.where("id IS NOT NULL").select(ranked))
     recharges_daily = recharge.recharge_metrics(recharge.rank_recharges(recharge_rows, start, end))
 
     # Games.

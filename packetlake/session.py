@@ -22,7 +22,15 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # A dominant account's join partition is split even where an aggregation by user follows,
+    # at the price of one more shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
+    # Keys of a date range filter the history they are joined to, however large the table.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "100TB",
+    # JSON objects that repeat a field keep its last value.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Keep ANSI semantics; all text-to-number conversions use try_ functions.
     "spark.sql.ansi.enabled": "true",
 }

@@ -14,6 +14,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from packetlake import codes
 from packetlake.sources.stored import pick_version
@@ -105,6 +106,38 @@ def feed_freshness(log: DataFrame) -> DataFrame:
     )
 
 
+def extraction_gaps(log: DataFrame) -> DataFrame:
+    """Per feed, the longest time ranges of its span that no successful slice covers.
+
+    ``failed_slices`` counts the failed or unfinished slices that overlap the gap and
+    ``exhausted_slices`` those of them without retries left.  Slices are swept in time order,
+    so no slice is compared with another one.
+    """
+    real = F.col("condition_stime") < F.col("condition_etime")
+    ends = log.groupBy(*FEED).agg(F.max("condition_etime").alias("end"), F.min("condition_stime").alias("start"))
+    edges = ends.where("start < end").select(*FEED, F.explode(F.array("start", "end")).alias("at")).withColumn("until", F.col("at"))
+    covers = log.where(real & (F.col("status") == STATUS_DONE)).select(*FEED, "condition_stime", "condition_etime")
+    before = Window.partitionBy(*FEED).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (edges.union(covers).withColumn("gap_start", F.max("until").over(before)).where("gap_start < at")
+            .select(*FEED, "gap_start", F.col("at").alias("gap_end")))
+
+    # Slices that overlap a gap: those begun before its end less those ended by its start.
+    exhausted = (F.coalesce("retry", F.lit(0)) >= MAX_RETRIES).cast("int")
+    failed = log.where(real & (F.col("status") <= 0)).select("*", exhausted.alias("spent"))
+    nothing = F.lit(None).cast("timestamp")
+    marks = (failed.select(*FEED, F.col("condition_stime").alias("at"), F.lit(1).alias("turn"), F.lit(1).alias("begun"), F.col("spent").alias("begun_spent"),
+                           F.lit(0).alias("ended"), F.lit(0).alias("ended_spent"), nothing.alias("gap_start"), nothing.alias("gap_end"))
+             .union(failed.select(*FEED, "condition_etime", F.lit(1), F.lit(0), F.lit(0), F.lit(1), "spent", nothing, nothing))
+             .union(gaps.select(*FEED, "gap_end", F.lit(0), *[F.lit(0)] * 4, "gap_start", "gap_end"))
+             .union(gaps.select(*FEED, "gap_start", F.lit(2), *[F.lit(0)] * 4, "gap_start", "gap_end")))
+    so_far = Window.partitionBy(*FEED).orderBy("at", "turn").rowsBetween(Window.unboundedPreceding, 0)
+    sums = marks.withColumns({c: F.sum(c).over(so_far) for c in ("begun", "begun_spent", "ended", "ended_spent")}).where("gap_start IS NOT NULL")
+    at_end, at_start = F.col("turn") == 0, F.col("turn") == 2
+    return sums.groupBy(*FEED, "gap_start", "gap_end").agg(
+        (F.max(F.when(at_end, F.col("begun"))) - F.max(F.when(at_start, F.col("ended")))).alias("failed_slices"),
+        (F.max(F.when(at_end, F.col("begun_spent"))) - F.max(F.when(at_start, F.col("ended_spent")))).alias("exhausted_slices"))
+
+
 def current_slices(log: DataFrame) -> DataFrame:
     """The current row of each slice: the one updated last, and of equals the finished one."""
     ranked = log.withColumn("_done", (F.col("status") == STATUS_DONE).cast("int"))

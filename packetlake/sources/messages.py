@@ -32,6 +32,22 @@ def is_json_object(value: Column) -> Column:
     return F.coalesce(value.rlike(r"^\s*\{") & alone & field, F.lit(False))
 
 
+def json_fields(documents: DataFrame) -> DataFrame:
+    """Every top-level field of the JSON objects in ``value``, per topic, with the kinds of value it holds.
+
+    Texts that are not one JSON object are skipped.
+    """
+    parsed = documents.where(is_json_object(F.col("value"))).select("topic", F.try_parse_json("value").alias("doc"))
+    fields = documents.sparkSession.sql(
+        "SELECT topic, key AS field, regexp_extract(schema_of_variant(value), '^[A-Z]+', 0) AS kind FROM {parsed}, LATERAL variant_explode(doc)", parsed=parsed)
+    kinds = {"nulls": ["VOID"], "texts": ["STRING"], "booleans": ["BOOLEAN"], "objects": ["OBJECT"], "lists": ["ARRAY"]}
+    number = ~F.col("kind").isin([kind for names in kinds.values() for kind in names])
+    of = {name: F.count_if(F.col("kind").isin(names)).alias(name) for name, names in kinds.items()}
+    return fields.groupBy("topic", "field").agg(
+        F.count("*").alias("documents"), of["nulls"], of["texts"], F.count_if(number).alias("numbers"),
+        of["booleans"], of["objects"], of["lists"])
+
+
 def reject_rows(messages: DataFrame, reason: str) -> DataFrame:
     """Messages as reject rows with the raw value."""
     return messages.select(

@@ -36,6 +36,17 @@ def pick_version(df: DataFrame, key: str | list[str], order: list[str], latest:
     return ranked.where(F.col("_version") == 1).drop("_version")
 
 
+def with_version_in(df: DataFrame, in_range: Column, key: str = "unique_id") -> DataFrame:
+    """All versions of the keys that have any version in the range.
+
+    A key without one can't have its picked version there, so a version pick over these rows,
+    filtered by the range afterwards, gives the same rows as one over all history.  The keys
+    are found by a filter that reaches the scan, and Spark's runtime filters keep other keys
+    out of the shuffle.
+    """
+    return df.join(df.where(in_range).select(key), key, "left_semi")
+
+
 def valid_rows(df: DataFrame, user_col: str = "user_id") -> Column:
     """Rows that belong to a tenant and to a user id that is not negative (0 is valid)."""
     return (F.col(user_col) >= 0) & (F.col("owner_code") != F.lit(""))
@@ -65,9 +76,10 @@ def read_ledger(ledger: DataFrame, start=None, end=None) -> DataFrame:
     """
     cols = ["unique_id", "app_code", "owner_code", "id", "user_id", "billt_id", "biz_id", "money", "intro",
             "create_time", "landed_at"]
-    first = pick_version(ledger.where(valid_rows(ledger)).select(*cols), "unique_id", ["landed_at", "money"],
-                         latest=False)
-    return first.where(in_day_range("create_time", start, end)).select(
+    rows, in_range = ledger.where(valid_rows(ledger)).select(*cols), in_day_range("create_time", start, end)
+    if start is not None:
+        rows = with_version_in(rows, in_range)
+    return pick_version(rows, "unique_id", ["landed_at", "money"], latest=False).where(in_range).select(
         "unique_id", "app_code", "owner_code", "id", "user_id", "billt_id",
         F.coalesce("biz_id", F.lit(0).cast("bigint")).alias("biz_id"),
         F.coalesce("money", F.lit(0).cast("decimal(20,2)")).alias("money"),
@@ -117,12 +129,14 @@ def stored_facts(df: DataFrame) -> DataFrame:
 
 def stored_packets(packets: DataFrame, start=None, end=None) -> DataFrame:
     """Stored packets created in ``[start, end)`` (timestamps or dates)."""
-    return stored_facts(packets).where(in_time_range("create_time", start, end))
+    in_range = in_time_range("create_time", start, end)
+    return stored_facts(packets if start is None else with_version_in(packets, in_range)).where(in_range)
 
 
 def stored_grabs(grabs: DataFrame, start=None, end=None) -> DataFrame:
     """Stored grabs created in ``[start, end)`` (timestamps or dates)."""
-    return stored_facts(grabs).where(in_time_range("create_time", start, end))
+    in_range = in_time_range("create_time", start, end)
+    return stored_facts(grabs if start is None else with_version_in(grabs, in_range)).where(in_range)
 
 
 def current_versions(df: DataFrame) -> DataFrame:

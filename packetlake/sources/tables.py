@@ -83,11 +83,3 @@ def scan_or_empty(spark: SparkSession, path: str, columns: list[tuple[str, str]]
         if getattr(exc, "getCondition", lambda: None)() == "PATH_NOT_FOUND" or "PATH_NOT_FOUND" in str(exc):
             return spark.createDataFrame([], schemas.struct_of(columns))
         raise
-
-
-def scan_json(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """JSON documents as a table; the schema is inferred only when none is given."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)

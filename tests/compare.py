@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["members", "ledger", "packets", "grabs", "cash_draws", "recharge_orders", "messages", "cdc_messages",
+TABLES = ["members", "ledger", "packets", "grabs", "cash_draws", "recharge_orders", "messages", "cdc_messages", "feed_messages",
           "extract_log", "ip_ranges"]
 
 

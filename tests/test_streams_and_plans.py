@@ -101,3 +101,34 @@ def test_stored_matches_probe_the_store_with_a_broadcast(spark):
     hits = stored_matches(stored_keys, keys)
     assert [r[0] for r in hits.collect()] == ["op1_5"]
     assert "BroadcastHashJoin" in hits._jdf.queryExecution().executedPlan().toString()
+
+
+def test_short_range_shuffles_only_its_keys(spark, sf001):
+    from packetlake.jobs import report
+    settings = {"spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = report.read_ledger(spark, sf001, "2024-06-10", "2024-06-12")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert "might_contain" in plan
+
+
+def test_extraction_carries_on_in_its_folder(spark, sf0001, tmp_path):
+    from datetime import timedelta
+
+    from pyspark.sql import functions as F
+
+    from packetlake.jobs import extraction
+    from packetlake.sources import extract
+    end = spark.read.parquet(f"{sf0001}/extract_log.parquet").agg(F.max("condition_etime")).first()[0]
+    extraction.scheduled_extraction(spark, sf0001, minutes=(10,), folder=str(tmp_path / "x"))
+    once = end + timedelta(minutes=10, seconds=-2)
+    again = extraction.scheduled_extraction(spark, sf0001, minutes=(60,), folder=str(tmp_path / "x"))
+    later = again.where(F.col("condition_etime") > F.lit(once))
+    assert later.agg(F.min("condition_stime")).first()[0] == once - timedelta(seconds=360)
+    assert {row.last_etime for row in extract.latest_watermark(again).collect()} == {once + timedelta(minutes=60, seconds=-2)}
+    assert again.where("status != 1").count() == 0
