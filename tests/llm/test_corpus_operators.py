@@ -112,6 +112,14 @@ def test_site_lines_go_only_where_frequent(spark):
     assert (found[100], found[101], found[102], found[103]) == ("Menu\nother", "Menu", None, "x")
 
 
+def test_near_copies_of_an_article_keep_its_lines(spark):
+    article = [prose(900 + i, 30) for i in range(6)]
+    rows = [(i, "\n".join(["Menu", *article, f"changed {i}"]), "news") for i in range(30)]
+    rows += [(100 + i, f"Menu\n{prose(i, 60)}", "news") for i in range(40)]
+    found = {r.doc_id: r.text for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert found[3] == "\n".join([*article, "changed 3"]) and found[103] == prose(3, 60)
+
+
 def test_sequences_hold_every_word_once_without_conflicts(docs):
     size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), ""))
     sizes = {r.doc_id: r.n for r in docs.select("doc_id", size.alias("n")).collect()}
