@@ -120,6 +120,13 @@ def test_near_copies_of_an_article_keep_its_lines(spark):
     assert found[3] == "\n".join([*article, "changed 3"]) and found[103] == prose(3, 60)
 
 
+def test_lines_of_few_pages_go(spark):
+    rows = [(i, f"Home\n{prose(i, 50)}", "small") for i in range(4)]
+    rows += [(100 + i, ("Imprint\n" if i < 8 else "") + prose(100 + i, 50), "big") for i in range(400)]
+    found = {r.doc_id: r.text for r in site_lines.drop_site_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()}
+    assert found[2] == prose(2, 50) and found[103] == prose(103, 50)
+
+
 def test_sequences_hold_every_word_once_without_conflicts(docs):
     size = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), ""))
     sizes = {r.doc_id: r.n for r in docs.select("doc_id", size.alias("n")).collect()}
