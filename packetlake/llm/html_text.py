@@ -27,11 +27,15 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
           "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: Elements that a following element of the same group ends if their end tag is missing.
 SIBLINGS = ({"p"}, {"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"})
-#: Elements, and words in class, id and role attributes, that mark text beside the article.
+#: Elements that hold text beside the article, and words in class, id and role attributes that hint at it.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "dialog", "menu", "head"}
 ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
                "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter",
                "notice", "pagination", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
+#: Names of elements that hold readers' comments.
+COMMENTS = re.compile(r"(?:\w*[-_])?(?:comments?|replies|disqus)(?:[-_]?(?:list|area|section|thread|wrap|wrapper|form|box|\d+))?")
+#: Characters below which a part of an article with such a word is a notice or a row of buttons.
+NOTICE = 200
 #: Blocks of text proper, which are never the whole content.
 LEAVES = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "dt", "dd", "pre", "blockquote", "ul", "ol", "dl", "table", "tbody", "figure",
           "figcaption", "section"}
@@ -40,7 +44,7 @@ SHARE = 0.9
 
 TAG = re.compile(r"<(?:!--.*?(?:-->|$)|(" + "|".join(RAW) + r")\b[^>]*>.*?(?:</\1\s*>|$)|[!?][^>]*>"
                  r"|(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>)", re.S | re.I)
-NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
@@ -53,35 +57,71 @@ class Block:
     path: tuple[str, ...]
     aside: bool
     article: bool
+    links: int
 
 
-def _aside(tag: str, attributes: str, in_article: bool) -> bool:
+def _aside(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element is beside the article; None if its names hint at it and its text must tell."""
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
         return False
-    names = " ".join(NAMED.findall(attributes)).lower()
-    return bool(ASIDE_WORDS & set(re.split(r"[^a-z]+", re.sub(r"\b(has|with|no)[-_]\w+", "", names)))) or bool(HIDDEN.search(attributes))
+    if HIDDEN.search(attributes):
+        return True
+    # Ids of headings and sections are targets of links and tell their topic.
+    heading = re.fullmatch("h[1-6]", tag)
+    names = " ".join(value.strip("\"'") for name, value in NAMED.findall(attributes)).lower()
+    if not heading and any(map(COMMENTS.fullmatch, names.split())):
+        return True
+    if heading or tag == "section":
+        names = " ".join(value for name, value in NAMED.findall(attributes) if name.lower() != "id").lower()
+    hint = ASIDE_WORDS & set(re.split(r"[^a-z]+", re.sub(r"\b(has|with|no)[-_]\w+", "", names)))
+    return None if hint else False
+
+
+def _judge_hints(found: list[Block], hinted: dict[int, bool]) -> None:
+    """Marks the blocks of hinted elements (number: whether within an article) whose text is beside the article.
+
+    That is text of links, a short notice within an article, and outside of one any text that
+    isn't most of the page's.
+    """
+    size, links = defaultdict(int), defaultdict(int)
+    for block in found:
+        for element in block.around if not block.aside else ():
+            size[element] += len(block.text)
+            links[element] += block.links
+    total = sum(len(x.text) for x in found if not x.aside)
+    beside = {x for x, in_article in hinted.items() if 2 * links[x] > size[x] or (size[x] < NOTICE and 2 * size[x] <= total if in_article else 2 * size[x] <= total)}
+    for block in found:
+        block.aside = block.aside or not beside.isdisjoint(block.around)
 
 
 def blocks(page: str) -> list[Block]:
     """The text blocks of a page in order, with character references decoded and white space made single."""
-    found, held, at, number = [], [], 0, 0
+    found, held, at, number, links = [], [], 0, 0, 0
+    hinted: dict[int, bool] = {}
     open_: list[tuple[str, int, bool, bool]] = []  # tag, number, aside, within an article
 
+    def hold(text: str) -> None:
+        nonlocal links
+        held.append(text)
+        if any(x[0] == "a" for x in open_):
+            links += len(" ".join(html.unescape(text).split()))
+
     def close_block() -> None:
+        nonlocal links
         if not held:
             return
-        text = " ".join(html.unescape("".join(held)).split())
+        text, linked, links = " ".join(html.unescape("".join(held)).split()), links, 0
         held.clear()
         if text:
             outer = [x for x in open_ if x[0] not in INLINE]
             last = open_[-1] if open_ else ("", 0, False, False)
-            found.append(Block(text, tuple(x[1] for x in outer), tuple(x[0] for x in outer), last[2], last[3]))
+            found.append(Block(text, tuple(x[1] for x in outer), tuple(x[0] for x in outer), last[2], last[3], linked))
 
     for match in TAG.finditer(page):
         if match.start() > at:
-            held.append(page[at:match.start()])
+            hold(page[at:match.start()])
         at = match.end()
         tag = (match[3] or "").lower()
         if not tag:
@@ -104,9 +144,13 @@ def blocks(page: str) -> list[Block]:
                     break
             number += 1
             _, _, aside, article = open_[-1] if open_ else ("", 0, False, False)
-            open_.append((tag, number, aside or _aside(tag, match[4], article), article or tag in ("article", "main")))
-    held.append(page[at:])
+            own = _aside(tag, match[4], article)
+            if own is None and tag not in INLINE:
+                hinted[number] = article
+            open_.append((tag, number, aside or bool(own), article or tag in ("article", "main")))
+    hold(page[at:])
     close_block()
+    _judge_hints(found, hinted)
     return found
 
 

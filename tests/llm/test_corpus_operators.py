@@ -190,6 +190,14 @@ def test_page_text(spark):
     assert found == {1: "Title & more\n\nFirst part, with text.\n\nSecond bold part.\n\none\n\ntwo", 2: "", 3: ""}
 
 
+def test_names_alone_remove_no_text_of_an_article():
+    story = f"{prose(1, 60)}, {prose(2, 60)}."
+    page = (f"<article><h2 id=search-methods>Search</h2><p>{story}</p><section id=related-work><h2>Related work</h2><p>Short, too.</p></section>"
+            f"<div class=share-buttons><a href=x>Tweet</a></div><div class=notice>{story}</div><div class=comments-area><p>{story}</p></div></article>")
+    assert html_text.main_text(page) == f"Search\n\n{story}\n\nRelated work\n\nShort, too.\n\n{story}"
+    assert html_text.main_text(f"<div class='post category-social'><h1>Title</h1><p>{story}</p></div><div class=sidebar>Other, short.</div>") == f"Title\n\n{story}"
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     size = F.length("text")
