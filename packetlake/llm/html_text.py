@@ -34,11 +34,13 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "bann
                "notice", "pagination", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
 #: Names of elements that hold readers' comments.
 COMMENTS = re.compile(r"(?:\w*[-_])?(?:comments?|replies|disqus)(?:[-_]?(?:list|area|section|thread|wrap|wrapper|form|box|\d+))?")
-#: Characters below which a part of an article with such a word is a notice or a row of buttons.
+#: Characters below which an element with such a word is a notice or a row of buttons.
 NOTICE = 200
 #: Blocks of text proper, which are never the whole content.
 LEAVES = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "dt", "dd", "pre", "blockquote", "ul", "ol", "dl", "table", "tbody", "figure",
           "figcaption", "section"}
+#: How much more a block counts within an article or main element.
+ARTICLE = 2
 #: The share of the weight that the content element holds.
 SHARE = 0.9
 
@@ -82,8 +84,8 @@ def _aside(tag: str, attributes: str, in_article: bool) -> bool | None:
 def _judge_hints(found: list[Block], hinted: dict[int, bool]) -> None:
     """Marks the blocks of hinted elements (number: whether within an article) whose text is beside the article.
 
-    That is text of links, a short notice within an article, and outside of one any text that
-    isn't most of the page's.
+    That is text of links, a short notice, and outside of an article any text that isn't most
+    of the page's.  What is all of a page's text is never beside it.
     """
     size, links = defaultdict(int), defaultdict(int)
     for block in found:
@@ -91,7 +93,8 @@ def _judge_hints(found: list[Block], hinted: dict[int, bool]) -> None:
             size[element] += len(block.text)
             links[element] += block.links
     total = sum(len(x.text) for x in found if not x.aside)
-    beside = {x for x, in_article in hinted.items() if 2 * links[x] > size[x] or (size[x] < NOTICE and 2 * size[x] <= total if in_article else 2 * size[x] <= total)}
+    beside = {x for x, in_article in hinted.items()
+              if 2 * links[x] > size[x] or size[x] < total and (size[x] < NOTICE or not in_article and 2 * size[x] <= total)}
     for block in found:
         block.aside = block.aside or not beside.isdisjoint(block.around)
 
@@ -164,7 +167,6 @@ def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, with an empty line between them."""
     every = blocks(page or "")
     kept = [x for x in every if not x.aside] or [x for x in every if x.article]
-    kept = [x for x in kept if x.article] or kept
     if not kept:
         return ""
     paths: defaultdict[tuple[str, ...], list[Block]] = defaultdict(list)
@@ -172,7 +174,8 @@ def main_text(page: str | None) -> str:
         paths[block.path].append(block)
     length = {path: sum(len(x.text) for x in own) / len(own) for path, own in paths.items()}
     marks = {path: sum(len(PUNCTUATION.findall(x.text)) for x in own) / len(own) for path, own in paths.items()}
-    fused = [a * (b + 0.1) for a, b in zip(_smoothed([length[x.path] for x in kept]), _smoothed([marks[x.path] for x in kept]))]
+    fused = [a * (b + 0.1) * (ARTICLE if x.article else 1)
+             for x, a, b in zip(kept, _smoothed([length[x.path] for x in kept]), _smoothed([marks[x.path] for x in kept]))]
     weight: defaultdict[int, float] = defaultdict(float)
     for block, value in zip(kept, fused):
         for element in block.around:

@@ -198,6 +198,12 @@ def test_names_alone_remove_no_text_of_an_article():
     assert html_text.main_text(f"<div class='post category-social'><h1>Title</h1><p>{story}</p></div><div class=sidebar>Other, short.</div>") == f"Title\n\n{story}"
 
 
+def test_a_story_outside_of_article_elements_wins_over_teasers():
+    story = f"{prose(1, 80)}, {prose(2, 80)}."
+    teasers = "".join(f"<article><h3>Next</h3><p>{prose(i, 8)}.</p></article>" for i in range(4))
+    assert html_text.main_text(f"<body><div class=post><p>{story}</p><p>{story}</p></div><div>{teasers}</div></body>") == f"{story}\n\n{story}"
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     size = F.length("text")
