@@ -2,8 +2,9 @@
 
 A page's text blocks are grouped by their path of tags from the root.  Paths of running
 text have long blocks with much punctuation, paths of menus have short ones without.  Both
-ratios are smoothed over the blocks in page order and multiplied into a weight per path,
-and the content is the smallest element that holds almost all of the page's weight.
+ratios are smoothed over the blocks in page order and multiplied into a weight per path.
+Paths of great weight are running text; the page's text is the whole article around them,
+with its headings and short parts.
 """
 
 from __future__ import annotations
@@ -41,7 +42,9 @@ LEAVES = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "dt",
           "figcaption", "section"}
 #: How much more a block counts within an article or main element.
 ARTICLE = 2
-#: The share of the weight that the content element holds.
+#: The share of the greatest path's ratio from which a path counts as running text.
+THRESHOLD = 0.1
+#: The share of the running text's weight that the content element holds.
 SHARE = 0.9
 
 TAG = re.compile(r"<(?:!--.*?(?:-->|$)|(" + "|".join(RAW) + r")\b[^>]*>.*?(?:</\1\s*>|$)|[!?][^>]*>"
@@ -163,6 +166,31 @@ def _smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
+def _article_around(content: int, inside: Block | None, kept: list[Block]) -> list[Block]:
+    """The blocks of the article that the element ``content`` belongs to; ``inside`` is a block in it.
+
+    That is all of the innermost article element around it.  Without one it is the main
+    element or the page, less other articles and, on a page, less parts that are mostly links.
+    """
+    outer = [(x, tag) for x, tag in zip(inside.around, inside.path) if x <= content] if inside else []
+    article = next((x for x, tag in reversed(outer) if tag == "article"), None)
+    if article:
+        return [x for x in kept if article in x.around]
+    main = next((x for x, tag in reversed(outer) if tag == "main"), None)
+    own = {x for x, _ in outer}
+
+    def part(block: Block) -> int:
+        """The outermost element of a block that doesn't hold the content."""
+        return next((x for x in block.around if x not in own), 0)
+
+    size, links = defaultdict(int), defaultdict(int)
+    for block in kept:
+        size[part(block)] += len(block.text)
+        links[part(block)] += block.links
+    return [x for x in kept if content in x.around or not content
+            or (main in x.around if main else 2 * links[part(x)] <= size[part(x)]) and "article" not in x.path]
+
+
 def main_text(page: str | None) -> str:
     """The article of a page: its blocks in page order, with an empty line between them."""
     every = blocks(page or "")
@@ -176,14 +204,18 @@ def main_text(page: str | None) -> str:
     marks = {path: sum(len(PUNCTUATION.findall(x.text)) for x in own) / len(own) for path, own in paths.items()}
     fused = [a * (b + 0.1) * (ARTICLE if x.article else 1)
              for x, a, b in zip(kept, _smoothed([length[x.path] for x in kept]), _smoothed([marks[x.path] for x in kept]))]
+    ratio: defaultdict[tuple[str, ...], float] = defaultdict(float)
+    for block, value in zip(kept, fused):
+        ratio[block.path] += value / len(paths[block.path])
+    least = THRESHOLD * max(ratio.values())
     weight: defaultdict[int, float] = defaultdict(float)
     for block, value in zip(kept, fused):
-        for element in block.around:
-            weight[element] += value * len(block.text)
-    total = sum(value * len(block.text) for block, value in zip(kept, fused))
-    containers = {x for block in kept for x, tag in zip(block.around, block.path) if tag not in LEAVES}
-    content = max((x for x in containers if weight[x] >= SHARE * total), default=0)
-    return "\n\n".join(x.text for x in kept if not content or content in x.around)
+        if ratio[block.path] >= least:
+            for element in (0, *block.around):
+                weight[element] += value * len(block.text)
+    containers = {x: block for block in kept for x, tag in zip(block.around, block.path) if tag not in LEAVES}
+    content = max((x for x in containers if weight[x] >= SHARE * weight[0]), default=0)
+    return "\n\n".join(x.text for x in _article_around(content, containers.get(content), kept))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:

@@ -204,6 +204,13 @@ def test_a_story_outside_of_article_elements_wins_over_teasers():
     assert html_text.main_text(f"<body><div class=post><p>{story}</p><p>{story}</p></div><div>{teasers}</div></body>") == f"{story}\n\n{story}"
 
 
+def test_short_parts_of_an_article_stay():
+    story = f"{prose(1, 200)}, {prose(2, 200)}."
+    parts = f"<header><h1>Title</h1><p>Lead</p></header><div class=body><p>{story}</p><p>{story}</p></div><div><p>The end.</p></div>"
+    for page in (f"<article>{parts}</article>", f"<main>{parts}</main>", f"<div>{parts.replace('header>', 'div>')}</div><ul><li><a href=x>Elsewhere</a></ul>"):
+        assert html_text.main_text(f"<body>{page}</body>") == f"Title\n\nLead\n\n{story}\n\n{story}\n\nThe end."
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     size = F.length("text")
