@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packetlake.llm import (html_text, license_scan, mixing, packing, quality_model, quality_rules, sharding, simhash, site_lines,
-                            spherical_caps)
+from packetlake.llm import (html_text, license_scan, mixing, near_copies, packing, quality_model, quality_rules, sharding, simhash,
+                            site_lines, spherical_caps)
 
 #: Target share of each language in a mixed corpus.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
@@ -48,9 +48,10 @@ def boilerplate_free_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
-    """Training sequences of ``SEQUENCE_WORDS`` words; exact copies of a text never share one."""
+    """Training sequences of ``SEQUENCE_WORDS`` words; near copies of a text never share one."""
     words = F.size(F.array_remove(F.split(F.coalesce("text", F.lit("")), r"\s+"), ""))
-    return packing.pack(docs, words, F.col("source"), F.xxhash64(F.lower("text")), capacity=SEQUENCE_WORDS)
+    groups = near_copies.grouped(docs.select("doc_id", "source", words.alias("words"), "text"))
+    return packing.pack(groups, F.col("words"), F.col("source"), F.col("copies"), capacity=SEQUENCE_WORDS)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

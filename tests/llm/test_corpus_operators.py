@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from packetlake.llm import html_text, license_scan, mixing, packing, quality_model, quality_rules, sharding, simhash, site_lines, spherical_caps
+from packetlake.llm import html_text, jobs, license_scan, mixing, packing, quality_model, quality_rules, sharding, simhash, site_lines, spherical_caps
 from packetlake.llm.components import components
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -142,6 +142,13 @@ def test_sequences_hold_every_word_once_without_conflicts(docs):
         assert max(Counter(source[r.doc_id] for r in own).values()) == 1
 
 
+def test_near_copies_never_share_a_sequence(spark):
+    text = prose(5, 200).split()
+    rows = [(i, " ".join([*text[:20 * i], "changed", *text[20 * i + 1:]]), f"s{i}") for i in range(4)] + [(9, prose(9, 200), "s9")]
+    found = jobs.pack_documents(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert len({r.sequence_id for r in found if r.doc_id < 9}) == 4 and len({r.sequence_id for r in found}) == 4
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     assert packing.best_fit([7, 6, 3, 3], [1, 2, 1, 0], 10) == [0, 1, 1, 0]
 
