@@ -21,6 +21,12 @@ PHRASES = {
     "apache-2": ["apache license version 2"],
     "cc-by-nc": ["cc by nc"],
 }
+#: The GNU notice in a program's files, its middle part, and the opening of Creative Commons texts.
+_NOTICE = ("this {} is free software you can redistribute it and or modify it under the terms of the gnu {} public license as published by the free "
+           "software foundation either version {} of the license or at your option any later version")
+_PUBLISHED = "gnu {} public license as published by the free software foundation either version {}"
+_ACCEPTED = ("by exercising the licensed rights defined below you accept and agree to be bound by the terms and conditions of this creative commons {} 4 0 "
+             "international public license public license to the extent this public license may be interpreted as a contract you are granted the licensed rights")
 #: Further wordings, found with small changes if they are long.
 TEMPLATES = {
     "mit": ["permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the "
@@ -30,13 +36,29 @@ TEMPLATES = {
             "are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"],
     "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the "
             "above copyright notice and this permission notice appear in all copies"],
-    "gpl-2": ["gnu general public license version 2"],
-    "gpl-3": ["gnu general public license version 3"],
-    "lgpl": ["gnu lesser general public license"],
-    "agpl": ["gnu affero general public license"],
-    "mpl-2": ["mozilla public license version 2"],
-    "cc-by-sa": ["cc by sa"],
-    "cc-by-nd": ["cc by nd"],
+    "apache-2": ["licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may obtain a "
+                 "copy of the license at",
+                 "terms and conditions for use reproduction and distribution 1 definitions license shall mean the terms and conditions for use reproduction "
+                 "and distribution as defined by sections 1 through 9 of this document"],
+    "gpl-2": ["gnu general public license version 2", _PUBLISHED.format("general", "2"), _NOTICE.format("program", "general", "2"),
+              "the licenses for most software are designed to take away your freedom to share and change it by contrast the gnu general public license is "
+              "intended to guarantee your freedom to share and change free software to make sure the software is free for all its users"],
+    "gpl-3": ["gnu general public license version 3", _PUBLISHED.format("general", "3"), _NOTICE.format("program", "general", "3"),
+              "the gnu general public license is a free copyleft license for software and other kinds of works the licenses for most software and other "
+              "practical works are designed to take away your freedom to share and change the works"],
+    "lgpl": ["gnu lesser general public license", _NOTICE.format("library", "lesser general", "2 1"), _NOTICE.format("program", "lesser general", "3"),
+             "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the gnu general public license "
+             "supplemented by the additional permissions listed below"],
+    "agpl": ["gnu affero general public license", _NOTICE.format("program", "affero general", "3"),
+             "the gnu affero general public license is a free copyleft license for software and other kinds of works specifically designed to ensure "
+             "cooperation with the community in the case of network server software"],
+    "mpl-2": ["mozilla public license version 2", "mozilla public license v 2 0",
+              "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with this file you "
+              "can obtain one at"],
+    "cc-by": ["creative commons attribution 4 0", _ACCEPTED.format("attribution")],
+    "cc-by-sa": ["cc by sa", "creative commons attribution sharealike", _ACCEPTED.format("attribution sharealike")],
+    "cc-by-nc": ["creative commons attribution noncommercial", _ACCEPTED.format("attribution noncommercial")],
+    "cc-by-nd": ["cc by nd", "creative commons attribution noderivatives", _ACCEPTED.format("attribution noderivatives")],
 }
 #: Words that a template may be shifted by within one copy, and the share of it that must be there.
 SLACK = 8
@@ -71,7 +93,8 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict
 
     ``first`` and ``last`` are the numbers of a span's first and last word.  A span of one of
     the ``phrases`` (``base``) is always exact.  So are short templates; of one with 20 runs or
-    more, a share of ``COVER`` must be there.  ``row`` numbers the rows of ``docs``, so repeated
+    more, a share of ``COVER`` must be there, and of wordings that start together only the one
+    with the greatest share counts, as versions of a notice differ in a word.  ``row`` numbers the rows of ``docs``, so repeated
     rows and null keys stay apart.  Null texts are empty.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key), words(F.col(text)).alias("w"))
@@ -92,8 +115,12 @@ def find(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict
               .withColumn("copy", F.sum("apart").over(in_order)).groupBy("row", "template", "label", "base", "runs", "copy")
               .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found")))
     long = merged.where((F.col("found") >= COVER * F.col("runs")) & (F.col("last") - F.col("first") < F.col("runs") / COVER + SLACK))
+    by_start = Window.partitionBy("row").orderBy("first")
+    begins = F.coalesce(F.col("first") - F.lag("first").over(by_start) > SLACK, F.lit(True)).cast("int")
+    long = long.withColumn("cover", F.col("found") / F.col("runs")).withColumn("begins", begins).withColumn("place", F.sum("begins").over(by_start))
+    long = long.withColumn("best", F.max("cover").over(Window.partitionBy("row", "place"))).where("cover = best")
     spans = exact.where("runs < 20").select("row", "label", "base", "first", "last", F.lit(1.0).alias("cover")).union(
-        long.select("row", "label", "base", "first", "last", F.col("found") / F.col("runs")))
+        long.select("row", "label", "base", "first", "last", "cover"))
     return texts, spans.withColumn("last", F.col("last") + RUN - 1)
 
 

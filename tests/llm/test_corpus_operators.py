@@ -188,6 +188,15 @@ def test_licences_with_changes_and_places(docs, spark):
     assert (r[0].labels, r[1].labels, r[1].n_base) == ("", "mit", 0) and 0.8 <= r[1].score < 1
 
 
+def test_licence_notices(spark):
+    gpl = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+           "the Free Software Foundation, either version {} of the License, or (at your option) any later version.")
+    texts = [gpl.format(3), gpl.format(2).replace("free software:", "free and open software:"), "Under the Mozilla Public License, v. 2.0.",
+             "GNU General Public License as published by the Free Software Foundation, either version 3"]
+    rows = license_scan.scan(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.labels for r in rows} == {0: "gpl-3", 1: "gpl-2", 2: "mpl-2", 3: "gpl-3"}
+
+
 def test_page_text(spark):
     page = ("<html><body class='has-sidebar'><header><h1>Site</h1></header><div id=page><div class='site-nav'><a href=x>Home</a></div><div class=content>"
             "<h2>Title &amp; more</h2><p>First part, with\n text.<p>Second <b>bold</b><br>part.<ul><li>one<li>two</ul></div>"
