@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from packetlake.llm import (html_text, license_scan, mixing, near_copies, packing, quality_model, quality_rules, sharding, simhash,
                             site_lines, spherical_caps)
+from packetlake.session import run_folder
 
 #: Target share of each language in a mixed corpus.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
@@ -70,8 +71,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str, shards: int = 8) -> DataFrame:
-    """Shard of every document and its place there; shards have nearly equal bytes."""
-    placed = sharding.shard(_read(spark, folder, "documents"), shards)
+    """Shard of every document and its place there; shards have nearly equal bytes.
+
+    The map from virtual slots to shards is stored below the shared folder, for ``sharding.rebalance``.
+    """
+    placed = sharding.shard(_read(spark, folder, "documents"), shards, run_folder(spark, "shard_map"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"), "vslot")
 

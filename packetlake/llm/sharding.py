@@ -76,6 +76,23 @@ def read_map(spark: SparkSession, path: str, version: int) -> list[int]:
     return [row.shard for row in rows]
 
 
+def _sized(records: DataFrame, key: str, text: str, slots: int) -> DataFrame:
+    """(``key``, size, text_crc32, vslot) for every record, written once."""
+    value = F.coalesce(F.col(text).cast("binary"), F.lit(b""))
+    small = records.select(key, (F.octet_length(value) + 1).cast("bigint").alias("size"), F.crc32(value).alias("text_crc32"))
+    return materialize(small.withColumn("vslot", slot(key, slots)), "sharding")
+
+
+def _placed(small: DataFrame, held: list[int], rows: list[int], key: str) -> DataFrame:
+    """The records with their shard by the map ``held`` and their place there."""
+    before, start = [0] * (max(held) + 1), [0] * len(held)
+    for at, own in enumerate(held):
+        start[at], before[own] = before[own], before[own] + rows[at]
+    places = small.withColumn("n", F.expr(f"row_number() OVER (PARTITION BY vslot ORDER BY `{key}`, text_crc32, size)"))
+    return (places.join(numbers(small.sparkSession, shard=held, start=start), "vslot")
+            .select(key, "size", "text_crc32", "vslot", F.col("shard").cast("int"), (F.col("start") + F.col("n") - 1).alias("slot")))
+
+
 def shard(records: DataFrame, shards: int, map_path: str | None = None, key: str = "doc_id", text: str = "text",
           slots: int = SLOTS) -> DataFrame:
     """(``key``, size, text_crc32, vslot, shard, slot) for every record.
@@ -86,16 +103,23 @@ def shard(records: DataFrame, shards: int, map_path: str | None = None, key: str
     within virtual slots and moved by the rows of the shard's earlier slots, so no task sorts
     a whole shard.  Records with equal keys share a virtual slot.
     """
-    spark, value = records.sparkSession, F.coalesce(F.col(text).cast("binary"), F.lit(b""))
-    small = records.select(key, (F.octet_length(value) + 1).cast("bigint").alias("size"), F.crc32(value).alias("text_crc32"))
-    small = materialize(small.withColumn("vslot", slot(key, slots)), "sharding")
+    small = _sized(records, key, text, slots)
     loads, rows = slot_loads(small, F.col("size"), slots)
     held = first_map(loads, shards)
     if map_path:
-        write_map(spark, map_path, 1, held)
-    before, start = [0] * shards, [0] * slots
-    for at, own in enumerate(held):
-        start[at], before[own] = before[own], before[own] + rows[at]
-    places = small.withColumn("n", F.expr(f"row_number() OVER (PARTITION BY vslot ORDER BY `{key}`, text_crc32, size)"))
-    return (places.join(numbers(spark, shard=held, start=start), "vslot")
-            .select(key, "size", "text_crc32", "vslot", F.col("shard").cast("int"), (F.col("start") + F.col("n") - 1).alias("slot")))
+        write_map(records.sparkSession, map_path, 1, held)
+    return _placed(small, held, rows, key)
+
+
+def rebalance(records: DataFrame, map_path: str, version: int, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The columns of ``shard`` after one more shard took its share of the virtual slots.
+
+    Reads ``version`` of the map below ``map_path``, moves slots to the new shard, stores the
+    result as the next version and places all records by it.
+    """
+    held = read_map(records.sparkSession, map_path, version)
+    small = _sized(records, key, text, len(held))
+    loads, rows = slot_loads(small, F.col("size"), len(held))
+    held = with_shard_added(held, loads)
+    write_map(records.sparkSession, map_path, version + 1, held)
+    return _placed(small, held, rows, key)

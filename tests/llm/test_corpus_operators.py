@@ -177,6 +177,17 @@ def test_shards_are_even_gapless_and_grow_by_moves(docs, spark, tmp_path):
     assert {b for a, b in zip(even, grown) if a != b} == {4} and set(Counter(grown).values()) <= {819, 820}
 
 
+def test_rebalancing_places_records_by_the_next_map(docs, spark, tmp_path):
+    path = str(tmp_path / "map")
+    before = {r.doc_id: r.shard for r in sharding.shard(docs, 3, path).collect()}
+    rows = sharding.rebalance(docs, path, 1).collect()
+    held, places = sharding.read_map(spark, path, 2), defaultdict(list)
+    for r in rows:
+        places[r.shard].append(r.slot)
+    assert all(held[r.vslot] == r.shard and r.shard in (3, before[r.doc_id]) for r in rows) and len(rows) == len(before)
+    assert 3 in places and all(sorted(v) == list(range(len(v))) for v in places.values())
+
+
 def test_licences_with_changes_and_places(docs, spark):
     found = {r.doc_id: r for r in license_scan.scan(docs).collect()}
     assert len(found) == docs.count() and (found[200].n_words, found[200].labels, found[200].score) == (0, "", 0.0)
