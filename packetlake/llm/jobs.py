@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlake.llm import (html_text, license_scan, mixing, near_copies, packing, quality_model, quality_rules, sharding, simhash,
-                            site_lines, spherical_caps)
-from packetlake.session import run_folder
+                            site_lines, spherical_caps, token_alignment)
+from packetlake.session import materialize, run_folder
 
 #: Target share of each language in a mixed corpus.
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.17, "fr": 0.17, "es": 0.16}
@@ -88,3 +90,17 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract(_read(spark, folder, "pages"))
+
+
+def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers align in every document, and how usual its links are.
+
+    ``tokenizers`` is the folder of the vocabulary files, by default that named by ``TOKENIZER_DIR``.
+    """
+    files = tokenizers or os.environ["TOKENIZER_DIR"]
+    found = token_alignment.align(_read(spark, folder, "documents"), f"{files}/byte_bpe_50k.json", f"{files}/piece_bpe_32k.model")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    number = F.size("links").cast("bigint")
+    rows = found.select("doc_id", "n_a", "n_b", number.alias("n_groups"), number.alias("n_links"), digest.alias("groups_sha256"), "links")
+    return token_alignment.rate_links(materialize(rows, "token_links")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
