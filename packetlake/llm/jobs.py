@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from packetlake.llm import (html_text, license_scan, mixing, near_copies, packing, quality_model, quality_rules, sharding, simhash,
+from packetlake.llm import (class_ngrams, html_text, license_scan, mixing, near_copies, packing, quality_model, quality_rules, sharding, simhash,
                             site_lines, spherical_caps, token_alignment)
 from packetlake.session import materialize, run_folder
 
@@ -92,6 +92,14 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.extract(_read(spark, folder, "pages"))
 
 
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document, learned from about six sevenths of them."""
+    docs = _read(spark, folder, "documents")
+    held = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    ids = class_ngrams.score(docs, ~held)
+    return ids.select("doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def token_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """How the tokens of two tokenizers align in every document, and how usual its links are.
 

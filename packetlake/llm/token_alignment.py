@@ -27,7 +27,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 #: How byte-level BPE splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text aligned at once.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 class ByteTokenizer:
