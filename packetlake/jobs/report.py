@@ -10,6 +10,7 @@ from packetlake.operators import games, ledger, quality, recharge, retention, se
 from packetlake.plans import daily_report as report_plan
 from packetlake.session import materialize, run_folder
 from packetlake.sources import sinks, stored
+from packetlake.sources.first_versions import FirstVersions
 from packetlake.sources.tables import as_date, in_day_range
 
 
@@ -71,6 +72,17 @@ def read_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT
     return stored.read_ledger(Tables(spark, root).ledger, start, end)
 
 
+def ledger_days(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, path: str | None = None) -> DataFrame:
+    """Typed ledger entries of ``[start, end)`` from a table of first landed versions kept by day.
+
+    The table at ``path`` (a new one by default) is first brought up to date with what landed
+    since the last call; then only the files of the range's days are read.
+    """
+    kept = FirstVersions(path or run_folder(spark, "ledger_days"))
+    kept.update(stored.filter_valid_rows(Tables(spark, root).ledger))
+    return stored.read_ledger(kept, start, end)
+
+
 def classify_ledger(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Typed entries of the range flagged as activity, reward or commission by type code."""
     return ledger.classify_ledger(stored.read_ledger(Tables(spark, root).ledger, start, end))

@@ -9,12 +9,17 @@ with a per-key row pick; repeated rows collapse before the shuffle.
 
 from __future__ import annotations
 
+from typing import TYPE_CHECKING
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from packetlake.sources.tables import in_day_range, in_time_range
 
+if TYPE_CHECKING:
+    from packetlake.sources.first_versions import FirstVersions
+
 
 def pick_version(df: DataFrame, key: str | list[str], order: list[str], latest: bool) -> DataFrame:
     """One row per ``key`` (a column or a list of columns): the row with the least (or greatest) ``order`` values.
@@ -67,19 +72,29 @@ def stored_ledger(ledger: DataFrame) -> DataFrame:
     return pick_version(ledger, "unique_id", ["landed_at", "money"], latest=False)
 
 
-def read_ledger(ledger: DataFrame, start=None, end=None) -> DataFrame:
+def read_ledger(ledger: DataFrame | FirstVersions, start=None, end=None) -> DataFrame:
     """Typed ledger entries of the day range ``[start, end)``, one per ``unique_id``.
 
+    ``ledger`` holds all landings, or is a kept table of first versions of valid rows, of
+    which only the files of the range are read.
+
     Rows of no tenant or of a negative user are dropped; the first landed
     version of each entry wins (ties: the smaller money, null first).  Missing
     money and ``biz_id`` read as 0 and a missing ``intro`` as ''.
     """
+    if not isinstance(ledger, DataFrame):
+        return typed_entries(ledger.read(start, end))
     cols = ["unique_id", "app_code", "owner_code", "id", "user_id", "billt_id", "biz_id", "money", "intro",
             "create_time", "landed_at"]
     rows, in_range = ledger.where(valid_rows(ledger)).select(*cols), in_day_range("create_time", start, end)
     if start is not None:
         rows = with_version_in(rows, in_range)
-    return pick_version(rows, "unique_id", ["landed_at", "money"], latest=False).where(in_range).select(
+    return typed_entries(pick_version(rows, "unique_id", ["landed_at", "money"], latest=False).where(in_range))
+
+
+def typed_entries(first: DataFrame) -> DataFrame:
+    """First landed ledger entries with missing money and ``biz_id`` as 0 and a missing ``intro`` as ''."""
+    return first.select(
         "unique_id", "app_code", "owner_code", "id", "user_id", "billt_id",
         F.coalesce("biz_id", F.lit(0).cast("bigint")).alias("biz_id"),
         F.coalesce("money", F.lit(0).cast("decimal(20,2)")).alias("money"),
