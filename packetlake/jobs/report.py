@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from packetlake.jobs.common import DEFAULT_END, DEFAULT_START, Tables, details, normalized_entries
-from packetlake.operators import games, ledger, quality, recharge, retention, segments
+from packetlake.operators import corrections, games, ledger, quality, recharge, retention, segments
 from packetlake.plans import daily_report as report_plan
 from packetlake.session import materialize, run_folder
 from packetlake.sources import sinks, stored
@@ -217,6 +217,28 @@ def report_days_to_rebuild(spark: SparkSession, root: str) -> DataFrame:
     return quality.days_to_rebuild(t.ledger, t.packets, t.grabs)
 
 
+def repair_stored_report(spark: SparkSession, root: str, start=DEFAULT_START, end=DEFAULT_END, path: str | None = None) -> DataFrame:
+    """The stored daily figures with missing and incomplete days computed anew, and the running totals that follow.
+
+    The report kept at ``path`` starts as the landed one; the repaired days are upserted into
+    it by tenant, day and segment and returned as read back.  A later call with the same
+    ``path`` repairs what became incomplete since.
+    """
+    t = Tables(spark, root)
+    table = sinks.KeyedTable(path or run_folder(spark, "stored_report"), segments.TENANT_DAY_SEGMENT, [], "last")
+    if table.log(spark) is None:
+        table.write_batch(corrections.unrepaired(t.stored_report), 0)
+    spine = segments.report_spine(segments.tenant_registry(t.members, end), start, end)
+    late = materialize(quality.late_facts(t.ledger).select(*segments.TENANT_DAY).distinct(), "late_days")
+    figures = table.read(spark)
+    entries = corrections.without_days(stored.read_ledger(t.ledger), corrections.complete_days(figures, late))
+    kept, _ = ledger.normalize_withdrawals(entries)
+    profits = ledger.daily_user_profit(ledger.ledger_details(kept, ledger.user_dimension(t.members)))
+    repaired = corrections.repaired(figures, late, daily_registrations(spark, root, None, None), profits, spine)
+    table.write_batch(repaired, table.log(spark).agg(F.max("batch")).first()[0] + 1)
+    return table.read(spark).where(F.col("recomputed").isNotNull() & in_day_range("create_date", start, end))
+
+
 # Games.
 
 def _game_window(start, end):

@@ -44,21 +44,28 @@ def time_profile(tables: dict[str, DataFrame], time_col: str = "create_time") ->
     return reduce(DataFrame.unionByName, parts)
 
 
-def days_to_rebuild(ledger: DataFrame, packets: DataFrame, grabs: DataFrame, grace: str = "INTERVAL '1 00:31:00' DAY TO SECOND") -> DataFrame:
-    """Report days with facts that first landed after the last scheduled refresh of their day.
+#: How long after the start of a day its report is computed for the last time.
+LAST_REFRESH = "INTERVAL '1 00:31:00' DAY TO SECOND"
 
-    A day is recomputed for the last time ``grace`` after its start.  A fact that landed in
-    time and again later isn't late.
+
+def late_facts(facts: DataFrame, grace: str = LAST_REFRESH) -> DataFrame:
+    """(tenant, create_date, money, landed_at) of facts that first landed after the last scheduled refresh of their day.
+
+    A fact that landed in time and again later isn't late.
     """
-    late = []
-    for name, facts in (("entries", ledger), ("packets", packets), ("grabs", grabs)):
-        first = pick_version(facts.select("unique_id", "app_code", "owner_code", "user_id", "money", "create_time", "landed_at"),
-                             "unique_id", ["landed_at", "money"], latest=False)
-        day = F.to_date("create_time")
-        late.append(first.where(valid_rows(first) & (F.col("landed_at") >= F.to_timestamp(day) + F.expr(grace)))
-                    .select("app_code", "owner_code", day.alias("create_date"), F.lit(name).alias("fact"), "money", "landed_at"))
+    first = pick_version(facts.select("unique_id", "app_code", "owner_code", "user_id", "money", "create_time", "landed_at"),
+                         "unique_id", ["landed_at", "money"], latest=False)
+    day = F.to_date("create_time")
+    return (first.where(valid_rows(first) & (F.col("landed_at") >= F.to_timestamp(day) + F.expr(grace)))
+            .select("app_code", "owner_code", day.alias("create_date"), "money", "landed_at"))
+
+
+def days_to_rebuild(ledger: DataFrame, packets: DataFrame, grabs: DataFrame) -> DataFrame:
+    """Report days with late facts, and how many there are of each kind."""
+    late = reduce(DataFrame.union, (late_facts(facts).withColumn("fact", F.lit(name))
+                                    for name, facts in (("entries", ledger), ("packets", packets), ("grabs", grabs))))
     of = lambda name: F.col("fact") == name
-    return late[0].union(late[1]).union(late[2]).groupBy("app_code", "owner_code", "create_date").agg(
+    return late.groupBy("app_code", "owner_code", "create_date").agg(
         F.count_if(of("entries")).alias("late_entries"),
         F.coalesce(F.sum(F.when(of("entries"), F.col("money"))), F.lit(0)).cast(MONEY_SUM).alias("late_money"),
         F.count_if(of("packets")).alias("late_packets"), F.count_if(of("grabs")).alias("late_grabs"),

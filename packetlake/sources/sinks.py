@@ -21,14 +21,14 @@ from packetlake.sources.stored import pick_version
 
 @dataclass
 class KeyedTable:
-    """A table with one current row per ``key``.
+    """A table with one current row per ``key``, a column or a list of columns.
 
     ``order`` names the columns that decide which row is current; ``keep`` is
     ``"last"`` (upsert: the greatest order wins) or ``"first"`` (insert if
     absent: the least order wins).
     """
     path: str
-    key: str
+    key: str | list[str]
     order: list[str]
     keep: str = "last"
 

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["members", "ledger", "packets", "grabs", "cash_draws", "recharge_orders", "messages", "cdc_messages", "feed_messages",
-          "extract_log", "ip_ranges"]
+          "extract_log", "stored_report", "ip_ranges"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
