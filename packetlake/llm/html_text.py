@@ -11,8 +11,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -35,8 +35,10 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "bann
                "notice", "pagination", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
 #: Names of elements that hold readers' comments.
 COMMENTS = re.compile(r"(?:\w*[-_])?(?:comments?|replies|disqus)(?:[-_]?(?:list|area|section|thread|wrap|wrapper|form|box|\d+))?")
-#: Characters below which an element with such a word is a notice or a row of buttons.
-NOTICE = 200
+#: Words that follow such a word in the names of parts beside the article, as in search-box; others, as in search-method, tell a topic.
+FURNITURE = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "group", "header", "holder",
+             "icon", "icons", "inner", "item", "items", "left", "link", "links", "list", "message", "module", "news", "outer", "overlay", "panel", "posts",
+             "right", "section", "signup", "slot", "stories", "text", "title", "top", "topics", "unit", "widget", "wrap", "wrapper"}
 #: Blocks of text proper, which are never the whole content.
 LEAVES = {"p", "li", "h1", "h2", "h3", "h4", "h5", "h6", "td", "th", "tr", "dt", "dd", "pre", "blockquote", "ul", "ol", "dl", "table", "tbody", "figure",
           "figcaption", "section"}
@@ -47,26 +49,39 @@ THRESHOLD = 0.1
 #: The share of the running text's weight that the content element holds.
 SHARE = 0.9
 
-TAG = re.compile(r"<(?:!--.*?(?:-->|$)|(" + "|".join(RAW) + r")\b[^>]*>.*?(?:</\1\s*>|$)|[!?][^>]*>"
-                 r"|(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>)", re.S | re.I)
+#: The attributes of a tag.  A tag without its end bracket ends where the next one starts.
+ATTRIBUTES = r"""((?:[^<>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|(?=<)|\Z)"""
+TAG = re.compile(r"<(?:!--.*?(?:-->|\Z)|(" + "|".join(RAW) + r")\b" + ATTRIBUTES + r".*?(?:</\1\s*>|\Z)|[!?][^<>]*(?:>|(?=<)|\Z)"
+                 r"|(/?)([a-z][^\s/<>]*)" + ATTRIBUTES + ")", re.S | re.I)
 NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 
-@dataclass
+@dataclass(slots=True)
+class Element:
+    """An element of a page; ``above`` is the place of the nearest one around it that isn't inline, and ``path`` numbers its path of tags."""
+    tag: str
+    above: int
+    path: int
+    aside: bool
+    article: bool
+    linked: bool
+    hinted: bool = False
+
+
+@dataclass(slots=True)
 class Block:
-    """A run of text, the numbered elements around it (outermost first) and its path of tags."""
+    """A run of text and the place of the element that holds it."""
     text: str
-    around: tuple[int, ...]
-    path: tuple[str, ...]
+    element: int
     aside: bool
     article: bool
     links: int
 
 
-def _aside(tag: str, attributes: str, in_article: bool) -> bool | None:
-    """Whether an element is beside the article; None if its names hint at it and its text must tell."""
+def _is_aside(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element is beside the article; None if its names hint at it and its share of the text must tell."""
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
@@ -75,89 +90,119 @@ def _aside(tag: str, attributes: str, in_article: bool) -> bool | None:
         return True
     # Ids of headings and sections are targets of links and tell their topic.
     heading = re.fullmatch("h[1-6]", tag)
-    names = " ".join(value.strip("\"'") for name, value in NAMED.findall(attributes)).lower()
-    if not heading and any(map(COMMENTS.fullmatch, names.split())):
+    names = [(name.lower(), x) for name, value in NAMED.findall(attributes) for x in value.strip("\"'").lower().split()]
+    if not heading and any(COMMENTS.fullmatch(x) for _, x in names):
         return True
-    if heading or tag == "section":
-        names = " ".join(value for name, value in NAMED.findall(attributes) if name.lower() != "id").lower()
-    hint = ASIDE_WORDS & set(re.split(r"[^a-z]+", re.sub(r"\b(has|with|no)[-_]\w+", "", names)))
-    return None if hint else False
+    return None if any(_names_furniture(x) for name, x in names if name != "id" or not heading and tag != "section") else False
+
+
+def _names_furniture(name: str) -> bool:
+    """Whether a name such as share-buttons tells a part beside the article."""
+    words = re.findall("[a-z]+", name)
+    first = next((i for i, x in enumerate(words) if x in ASIDE_WORDS), None)
+    return first is not None and words[0] not in ("has", "with", "no") and all(x in ASIDE_WORDS or x in FURNITURE for x in words[first:])
 
 
-def _judge_hints(found: list[Block], hinted: dict[int, bool]) -> None:
-    """Marks the blocks of hinted elements (number: whether within an article) whose text is beside the article.
+def _sums(elements: list[Element], blocks: list[Block], value: Callable[[Block], float]) -> list[float]:
+    """The sum of a value over all blocks within each element."""
+    total = [0] * len(elements)
+    for block in blocks:
+        total[block.element] += value(block)
+    for i in range(len(elements) - 1, 0, -1):
+        total[elements[i].above] += total[i]
+    return total
 
-    That is text of links, a short notice, and outside of an article any text that isn't most
-    of the page's.  What is all of a page's text is never beside it.
+
+def _within(elements: list[Element], chosen: set[int]) -> list[bool]:
+    """Whether each element is one of the chosen ones or within one."""
+    found = [0 in chosen] * len(elements)
+    for i in range(1, len(elements)):
+        found[i] = i in chosen or found[elements[i].above]
+    return found
+
+
+def _judge_hints(elements: list[Element], blocks: list[Block]) -> None:
+    """Marks the blocks of hinted elements that hold links or at most half of the article's text.
+
+    What is most of an article is never beside it, whatever its names.  Without article and
+    main elements the whole page counts as the article.
     """
-    size, links = defaultdict(int), defaultdict(int)
-    for block in found:
-        for element in block.around if not block.aside else ():
-            size[element] += len(block.text)
-            links[element] += block.links
-    total = sum(len(x.text) for x in found if not x.aside)
-    beside = {x for x, in_article in hinted.items()
-              if 2 * links[x] > size[x] or size[x] < total and (size[x] < NOTICE or not in_article and 2 * size[x] <= total)}
-    for block in found:
-        block.aside = block.aside or not beside.isdisjoint(block.around)
-
-
-def blocks(page: str) -> list[Block]:
-    """The text blocks of a page in order, with character references decoded and white space made single."""
-    found, held, at, number, links = [], [], 0, 0, 0
-    hinted: dict[int, bool] = {}
-    open_: list[tuple[str, int, bool, bool]] = []  # tag, number, aside, within an article
+    open_ = [x for x in blocks if not x.aside]
+    for tag in ("article", "main", ""):
+        inside = _within(elements, {i for i, x in enumerate(elements) if x.tag == tag})
+        if any(inside[x.element] for x in open_):
+            break
+    size, links = _sums(elements, open_, lambda x: len(x.text)), _sums(elements, open_, lambda x: x.links)
+    own = _sums(elements, open_, lambda x: len(x.text) * inside[x.element])
+    beside = _within(elements, {i for i, x in enumerate(elements) if x.hinted and (2 * links[i] > size[i] or 2 * own[i] <= own[0])})
+    for block in open_:
+        block.aside = beside[block.element]
+
+
+def parse(page: str) -> tuple[list[Element], list[Block]]:
+    """The elements of a page and its text blocks in order, with character references decoded and white space made single.
+
+    Takes time in proportion to the page's length, however broken its tags are.
+    """
+    elements, found, held, at, links = [Element("", 0, 0, False, False, False)], [], [], 0, 0
+    paths: dict[tuple[int, str], int] = {}
+    open_, count = [0], Counter()
 
     def hold(text: str) -> None:
         nonlocal links
         held.append(text)
-        if any(x[0] == "a" for x in open_):
+        if elements[open_[-1]].linked:
             links += len(" ".join(html.unescape(text).split()))
 
+    def holder() -> int:
+        return elements[open_[-1]].above if elements[open_[-1]].tag in INLINE else open_[-1]
+
     def close_block() -> None:
         nonlocal links
-        if not held:
-            return
         text, linked, links = " ".join(html.unescape("".join(held)).split()), links, 0
         held.clear()
         if text:
-            outer = [x for x in open_ if x[0] not in INLINE]
-            last = open_[-1] if open_ else ("", 0, False, False)
-            found.append(Block(text, tuple(x[1] for x in outer), tuple(x[0] for x in outer), last[2], last[3], linked))
+            last = elements[open_[-1]]
+            found.append(Block(text, holder(), last.aside, last.article, linked))
+
+    def close(place: int) -> None:
+        """Ends the open element at a place and all within it."""
+        while open_[-1] != place:
+            count[elements[open_.pop()].tag] -= 1
+        count[elements[open_.pop()].tag] -= 1
 
     for match in TAG.finditer(page):
         if match.start() > at:
             hold(page[at:match.start()])
         at = match.end()
-        tag = (match[3] or "").lower()
+        tag = (match[4] or "").lower()
         if not tag:
             continue
         if tag not in INLINE:
             close_block()
         elif tag == "br":
             held.append(" ")
-        if match[2]:
-            depth = next((i for i in range(len(open_) - 1, -1, -1) if open_[i][0] == tag), None)
-            if depth is not None:
-                del open_[depth:]
+        if match[3]:
+            if count[tag]:
+                while elements[open_[-1]].tag != tag:
+                    close(open_[-1])
+                close(open_[-1])
         elif tag not in VOID:
-            group = next((x for x in SIBLINGS if tag in x), {"p"} if tag not in INLINE else set())
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] in group:
-                    del open_[i:]
-                    break
-                if open_[i][0] not in INLINE:
-                    break
-            number += 1
-            _, _, aside, article = open_[-1] if open_ else ("", 0, False, False)
-            own = _aside(tag, match[4], article)
-            if own is None and tag not in INLINE:
-                hinted[number] = article
-            open_.append((tag, number, aside or bool(own), article or tag in ("article", "main")))
+            around = holder()
+            if tag not in INLINE and elements[around].tag in next((x for x in SIBLINGS if tag in x), {"p"}):
+                close(around)
+                around = holder()
+            last = elements[open_[-1]]
+            own = _is_aside(tag, match[5], last.article)
+            path = elements[around].path if tag in INLINE else paths.setdefault((elements[around].path, tag), len(paths) + 1)
+            elements.append(Element(tag, around, path, last.aside or bool(own), last.article or tag in ("article", "main"), last.linked or tag == "a",
+                                    own is None and tag not in INLINE))
+            open_.append(len(elements) - 1)
+            count[tag] += 1
     hold(page[at:])
     close_block()
-    _judge_hints(found, hinted)
-    return found
+    _judge_hints(elements, found)
+    return elements, found
 
 
 def _smoothed(values: list[float]) -> list[float]:
@@ -166,56 +211,61 @@ def _smoothed(values: list[float]) -> list[float]:
     return [(a + 2 * b + c) / 4 for a, b, c in zip(padded, padded[1:], padded[2:])]
 
 
-def _article_around(content: int, inside: Block | None, kept: list[Block]) -> list[Block]:
-    """The blocks of the article that the element ``content`` belongs to; ``inside`` is a block in it.
+def _article_around(elements: list[Element], content: int, kept: list[Block]) -> list[Block]:
+    """The blocks of the article that the element ``content`` belongs to.
 
     That is all of the innermost article element around it.  Without one it is the main
     element or the page, less other articles and, on a page, less parts that are mostly links.
     """
-    outer = [(x, tag) for x, tag in zip(inside.around, inside.path) if x <= content] if inside else []
-    article = next((x for x, tag in reversed(outer) if tag == "article"), None)
-    if article:
-        return [x for x in kept if article in x.around]
-    main = next((x for x, tag in reversed(outer) if tag == "main"), None)
-    own = {x for x, _ in outer}
-
-    def part(block: Block) -> int:
-        """The outermost element of a block that doesn't hold the content."""
-        return next((x for x in block.around if x not in own), 0)
-
+    outer, place = {0}, content
+    while place:
+        outer.add(place)
+        place = elements[place].above
+    for tag in ("article", "main"):
+        around = max((x for x in outer if elements[x].tag == tag), default=0)
+        if around:
+            break
+    inside = _within(elements, {around or content})
+    if around and elements[around].tag == "article" or not content:
+        return [x for x in kept if inside[x.element]]
+    own, articles = _within(elements, {content}), _within(elements, {i for i, x in enumerate(elements) if x.tag == "article"})
+    # The outermost element of each one that doesn't hold the content.
+    part = [0] * len(elements)
+    for i in range(1, len(elements)):
+        part[i] = part[elements[i].above] or (i if i not in outer else 0)
     size, links = defaultdict(int), defaultdict(int)
     for block in kept:
-        size[part(block)] += len(block.text)
-        links[part(block)] += block.links
-    return [x for x in kept if content in x.around or not content
-            or (main in x.around if main else 2 * links[part(x)] <= size[part(x)]) and "article" not in x.path]
+        size[part[block.element]] += len(block.text)
+        links[part[block.element]] += block.links
+    beside = lambda x: 2 * links[part[x.element]] > size[part[x.element]] if not around else not inside[x.element]
+    return [x for x in kept if own[x.element] or not articles[x.element] and not beside(x)]
 
 
 def main_text(page: str | None) -> str:
-    """The article of a page: its blocks in page order, with an empty line between them."""
-    every = blocks(page or "")
+    """The article of a page: its blocks in page order, with an empty line between them.
+
+    Of several article elements it is the one with nine tenths of the running text, or all if
+    none has that much.
+    """
+    elements, every = parse(page or "")
     kept = [x for x in every if not x.aside] or [x for x in every if x.article]
     if not kept:
         return ""
-    paths: defaultdict[tuple[str, ...], list[Block]] = defaultdict(list)
-    for block in kept:
-        paths[block.path].append(block)
-    length = {path: sum(len(x.text) for x in own) / len(own) for path, own in paths.items()}
-    marks = {path: sum(len(PUNCTUATION.findall(x.text)) for x in own) / len(own) for path, own in paths.items()}
+    path = [elements[x.element].path for x in kept]
+    number = Counter(path)
+    length, marks, ratio = defaultdict(float), defaultdict(float), defaultdict(float)
+    for x, own in zip(kept, path):
+        length[own] += len(x.text) / number[own]
+        marks[own] += len(PUNCTUATION.findall(x.text)) / number[own]
     fused = [a * (b + 0.1) * (ARTICLE if x.article else 1)
-             for x, a, b in zip(kept, _smoothed([length[x.path] for x in kept]), _smoothed([marks[x.path] for x in kept]))]
-    ratio: defaultdict[tuple[str, ...], float] = defaultdict(float)
-    for block, value in zip(kept, fused):
-        ratio[block.path] += value / len(paths[block.path])
+             for x, a, b in zip(kept, _smoothed([length[x] for x in path]), _smoothed([marks[x] for x in path]))]
+    for own, value in zip(path, fused):
+        ratio[own] += value / number[own]
     least = THRESHOLD * max(ratio.values())
-    weight: defaultdict[int, float] = defaultdict(float)
-    for block, value in zip(kept, fused):
-        if ratio[block.path] >= least:
-            for element in (0, *block.around):
-                weight[element] += value * len(block.text)
-    containers = {x: block for block in kept for x, tag in zip(block.around, block.path) if tag not in LEAVES}
-    content = max((x for x in containers if weight[x] >= SHARE * weight[0]), default=0)
-    return "\n\n".join(x.text for x in _article_around(content, containers.get(content), kept))
+    weights = {id(x): value * len(x.text) for x, own, value in zip(kept, path, fused) if ratio[own] >= least}
+    weight = _sums(elements, kept, lambda x: weights.get(id(x), 0))
+    content = max(i for i, x in enumerate(elements) if x.tag not in LEAVES and x.tag not in INLINE and weight[i] >= SHARE * weight[0])
+    return "\n\n".join(x.text for x in _article_around(elements, content, kept))
 
 
 def extract(pages: DataFrame, key: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
