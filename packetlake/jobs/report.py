@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -347,29 +349,35 @@ def platform_money_flow(spark: SparkSession, root: str, start=DEFAULT_START, end
     return report_plan.platform_money_flow(daily_report(spark, root, start, end))
 
 
-def refresh_daily_report(spark: SparkSession, root: str, now: str = "2024-06-30 00:10:00",
-                         report_path: str | None = None) -> DataFrame:
+def refresh_daily_report(spark: SparkSession, root: str, now: str = "2024-06-30 00:10:00", report_path: str | None = None,
+                         ledger_path: str | None = None) -> DataFrame:
     """Scheduled run: recompute yesterday and today after ``now`` on top of the stored report.
 
-    The stored report at ``report_path`` (none yet on a first run) seeds the
-    running totals; the recomputed days are upserted into it by ``id`` and
-    the whole report is returned as read back.
+    The report kept at ``report_path`` (none yet on a first run) seeds the running totals.  If
+    facts or users of earlier days first landed since the last run, the report is recomputed
+    from the first of these days, so a series of runs ends like one run over all days.  The
+    days are upserted by ``id`` and the whole report is returned as read back.
+
+    With ``ledger_path`` the ledger's first versions are kept there by day, and a run reads
+    only new landings, the recomputed days and all recharges.
     """
     t = Tables(spark, root)
     start, end = report_plan.refresh_window(now)
-    path = report_path or run_folder(spark, "st_day")
-    table = sinks.KeyedTable(path, "id", ["create_date"], "last")
-    stored_report = table.read(spark)
-    history = None
-    if stored_report is not None:
-        # Continue the running totals only from a stored day just before the window;
-        # otherwise recompute them from all history.
-        prior = stored_report.where(F.col("create_date") == F.date_sub(as_date(start), 1))
-        if prior.limit(1).count() > 0:
-            history = stored_report.where(F.col("create_date") < as_date(start))
-    fresh = report_plan.daily_report(_inputs(t), start, end, history=history)
-    log = table.log(spark)
-    batch = 0 if log is None else (log.agg(F.max("batch")).first()[0] + 1)
-    table.write_batch(fresh, batch)
+    table = sinks.KeyedTable(report_path or run_folder(spark, "st_day"), "id", [], "last")
+    inputs = _inputs(t)
+    if ledger_path:
+        inputs.ledger = FirstVersions(ledger_path)
+        inputs.ledger.update(stored.filter_valid_rows(t.ledger))
+    log, history = table.log(spark), None
+    # Batches are numbered by the time of their run, with room for repeated runs.
+    batch = int(datetime.fromisoformat(now).replace(tzinfo=timezone.utc).timestamp()) * 1000
+    before = repeated = None
+    if log is not None:
+        before, repeated = log.agg(F.max(F.when(F.col("batch") < batch, F.col("batch"))), F.max(F.when(F.col("batch") >= batch, F.col("batch")))).first()
+    if before is not None:
+        last = datetime.fromtimestamp(before // 1000, timezone.utc).replace(tzinfo=None)
+        start = min(start, report_plan.first_incomplete_day(inputs, last, start) or start)
+        history = table.read(spark).where(F.col("create_date") < as_date(start))
+    fresh = materialize(report_plan.daily_report(inputs, start, end, history=history), "refreshed_days")
+    table.write_batch(fresh, batch if repeated is None else repeated + 1)
     return table.read(spark).select(*report_plan.REPORT_COLUMNS)
-

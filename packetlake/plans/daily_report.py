@@ -10,6 +10,7 @@ the spine is left-joined to them.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -22,8 +23,9 @@ from packetlake.operators.segments import (TENANT, TENANT_DAY, TENANT_DAY_SEGMEN
                                            tenant_registry, with_segments)
 from packetlake.schemas import MONEY_SUM
 from packetlake.session import materialize
-from packetlake.sources.stored import read_ledger, stored_grabs, stored_packets, valid_current_members
-from packetlake.sources.tables import as_date, in_day_range
+from packetlake.sources.first_versions import FirstVersions
+from packetlake.sources.stored import pick_version, read_ledger, stored_grabs, stored_packets, valid_current_members, with_version_in
+from packetlake.sources.tables import as_date, as_timestamp, in_day_range
 
 BIGINT = "bigint"
 
@@ -101,32 +103,43 @@ def platform_money_flow(report: DataFrame) -> DataFrame:
 class ReportInputs:
     """The landed tables the report reads."""
     members: DataFrame
-    ledger: DataFrame
+    ledger: DataFrame | FirstVersions
     packets: DataFrame
     grabs: DataFrame
 
 
-def _day_before(value) -> Column:
-    return F.date_sub(as_date(value), 1)
-
-
 def registered_members(members: DataFrame) -> DataFrame:
     """Current members of a tenant with their segment flag and creation time, one row per member key."""
     current = valid_current_members(members)
     return current.select(*TENANT, "user_id", "create_time", is_real_flag().alias("is_real"))
 
 
-def registrations(users: DataFrame, spine: DataFrame, start, end, history: DataFrame | None = None) -> DataFrame:
+def stored_totals(history: DataFrame, start) -> DataFrame:
+    """Each tenant's running totals on its last stored day before ``start``, by segment."""
+    earlier = history.where(F.col("create_date") < as_date(start))
+    last = earlier.groupBy(*TENANT).agg(F.max("create_date").alias("last_day"))
+    totals = earlier.select(*TENANT_DAY_SEGMENT, F.col("regi_user_count_all").alias("opening_users"), F.col("final_balance").alias("opening_balance"))
+    return totals.join(last, TENANT).where(F.col("create_date") == F.col("last_day")).drop("create_date")
+
+
+def _after_stored_days(rows: DataFrame, totals: DataFrame | None) -> DataFrame:
+    """Rows with a ``create_date`` after their tenant's last stored day; all rows of a tenant without one."""
+    if totals is None:
+        return rows
+    last = totals.select(*TENANT, "last_day").distinct()
+    joined = rows.join(last, TENANT, "left")
+    return joined.where(F.col("last_day").isNull() | (F.col("create_date") > F.col("last_day"))).select(rows.columns)
+
+
+def registrations(users: DataFrame, spine: DataFrame, start, end, totals: DataFrame | None = None) -> DataFrame:
     """New and cumulative registered users on the spine.
 
-    ``users`` holds current members with ``create_time`` and ``is_real``.  Without ``history``
-    the cumulative count starts from the first user; with a stored report it
-    continues from the count of the day before ``start``.
+    ``users`` holds current members with ``create_time`` and ``is_real``.  The cumulative
+    count starts from the first user or, with ``totals``, continues from the tenant's stored ones.
     """
-    lower = None if history is None else start
-    rows = (users.where(in_day_range("create_time", lower, end))
+    rows = (users.where(in_day_range("create_time", None, end))
             .select(*TENANT, "user_id", F.to_date("create_time").alias("create_date"), "is_real"))
-    seg = with_segments(rows)
+    seg = with_segments(_after_stored_days(rows, totals))
     daily = seg.groupBy(*TENANT_DAY_SEGMENT).agg(F.count_distinct("user_id").alias("regi_user_count"))
     firsts = (seg.groupBy(*TENANT, "user_flag", "user_id").agg(F.min("create_date").alias("create_date"))
               .groupBy(*TENANT_DAY_SEGMENT).agg(F.count(F.lit(1)).alias("new_users")))
@@ -135,10 +148,8 @@ def registrations(users: DataFrame, spine: DataFrame, start, end, history: DataF
             .unionByName(firsts.withColumn("on_spine", F.lit(False)))
             .groupBy(*TENANT_DAY_SEGMENT)
             .agg(F.sum("new_users").alias("new_users"), F.max("on_spine").alias("on_spine")))
-    if history is not None:
-        opening = (history.where(F.col("create_date") == _day_before(start))
-                   .select(*TENANT, "user_flag", F.col("regi_user_count_all").alias("opening")))
-        days = days.join(opening, TENANT + ["user_flag"], "left")
+    if totals is not None:
+        days = days.join(totals.select(*TENANT, "user_flag", F.col("opening_users").alias("opening")), TENANT + ["user_flag"], "left")
     else:
         days = days.withColumn("opening", F.lit(0).cast(BIGINT))
     w = Window.partitionBy(*TENANT, "user_flag").orderBy("create_date").rowsBetween(Window.unboundedPreceding, 0)
@@ -181,17 +192,22 @@ def assemble(spine: DataFrame, tds: list[tuple[DataFrame, list[str]]],
     return spine.sparkSession.sql(sql, **frames)
 
 
-def earlier_entries(entries: DataFrame, users: DataFrame, start, recharges_only: bool) -> DataFrame:
+def earlier_entries(entries: DataFrame | FirstVersions, users: DataFrame, start, totals: DataFrame | None = None) -> DataFrame:
     """What the report needs of the days before ``start``: each recharge, and the other money summed per tenant, day and kind of user.
 
-    Summed rows have no ``id`` and no user.
+    Money that is in a tenant's stored ``totals`` is left out.  Summed rows have no ``id`` and no user.
     """
     rows, _ = ledger.normalize_withdrawals(read_ledger(entries, None, start))
-    if recharges_only:
-        rows = recharge.filter_recharges(rows)
     single = F.col("billt_id").isin(list(codes.RECHARGE_TYPES))
+    if totals is not None:
+        last = totals.select(*TENANT, "last_day").distinct()
+        open_ = F.col("last_day").isNull() | (F.to_date("create_time") > F.col("last_day"))
+        rows = rows.join(last, TENANT, "left").withColumn("open", open_).where(single | F.col("open"))
+    else:
+        rows = rows.withColumn("open", F.lit(True))
     kept = [F.when(single, F.col(c)).alias(c) for c in ("user_id", "id", "billt_id", "create_time")]
-    return (ledger.ledger_details(rows, users).groupBy(*TENANT, F.to_date("create_time").alias("create_date"), "is_real", *kept)
+    flagged = rows.join(users.select(*TENANT, "user_id", "is_real"), [*TENANT, "user_id"])
+    return (flagged.groupBy(*TENANT, F.to_date("create_time").alias("create_date"), "is_real", "open", *kept)
             .agg(ledger.money_sum("money").alias("money")))
 
 
@@ -200,8 +216,9 @@ def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = N
 
     Without ``history`` the running totals (registered users, balances) are
     computed from all earlier rows of the tables.  With ``history``, a stored
-    report, they continue from its day before ``start``, so balances read only
-    the range of the ledger (recharge ranks still read all earlier recharges).
+    report, each tenant continues from its own last stored day before ``start``; days
+    after that one are summed, and a tenant without a stored day starts from its first
+    row.  Recharge ranks always read all earlier recharges.
 
     Four inputs feed many aggregates: the user dimension, the ledger details of
     the range, the reduced earlier entries and the grab details.  Each is written once below the session's shared
@@ -216,9 +233,10 @@ def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = N
 
     entries, _ = ledger.normalize_withdrawals(read_ledger(tables.ledger, start, end))
     details = materialize(ledger.ledger_details(entries, users).drop("intro"), "report_ledger_details")
-    older = materialize(earlier_entries(tables.ledger, users, start, recharges_only=history is not None), "report_earlier_entries")
+    totals = None if history is None else materialize(stored_totals(history, start), "report_totals")
+    older = materialize(earlier_entries(tables.ledger, users, start, totals), "report_earlier_entries")
 
-    regs = registrations(registered_members(tables.members), spine, start, end, history)
+    regs = registrations(registered_members(tables.members), spine, start, end, totals)
 
     # One shared aggregate per user and type feeds activity, types, withdrawals and profit.
     user_types = ledger.per_user_type(details)
@@ -226,13 +244,9 @@ def daily_report(tables: ReportInputs, start, end, history: DataFrame | None = N
     pivot = ledger.ledger_type_pivot(by_type)
     cash = ledger.withdrawals_from(by_type)
     activity = ledger.activity_from(user_types)
-    profit, opening = ledger.profit_from(user_types), None
-    if history is None:
-        profit = profit.unionByName(with_segments(older).groupBy(*TENANT_DAY_SEGMENT).agg(ledger.money_sum("money").alias("user_profit")))
-    else:
-        opening = (history.where(F.col("create_date") == _day_before(start))
-                   .select(*TENANT, "user_flag", F.col("final_balance").alias("opening_balance")))
-    balances = ledger.running_balances(profit, spine, opening)
+    before = with_segments(older.where("open")).groupBy(*TENANT_DAY_SEGMENT).agg(ledger.money_sum("money").alias("user_profit"))
+    profit = ledger.profit_from(user_types).unionByName(before)
+    balances = ledger.running_balances(profit, spine, totals)
     adjust = ledger.manual_adjustments(details)
 
     # Recharges: ranks need every recharge before the end.
@@ -284,3 +298,25 @@ def refresh_window(now) -> tuple[date, date]:
         now = datetime.fromisoformat(now)
     first = (now - timedelta(minutes=31)).date()
     return first, now.date() + timedelta(days=1)
+
+
+def first_incomplete_day(tables: ReportInputs, since, start) -> date | None:
+    """The first day before ``start`` whose report changes through what first landed from ``since`` on.
+
+    That is the day of a late entry, packet, grab or user; a day with entries of a new user,
+    who may have played before the account's own time; or an earlier day on which a user's
+    recharges lose their rank to a late one.
+    """
+    arrived, earlier = F.col("landed_at") >= as_timestamp(since), in_day_range("create_time", None, start)
+
+    def new(facts: DataFrame | FirstVersions, *columns: str) -> DataFrame:
+        rows = facts.read() if isinstance(facts, FirstVersions) else with_version_in(facts, arrived)
+        return pick_version(rows.select("unique_id", "landed_at", "create_time", *columns), "unique_id", ["landed_at"], latest=False).where(arrived)
+
+    entries, users = new(tables.ledger, *TENANT, "user_id", "id", "billt_id").where(earlier), new(tables.members, *TENANT, "user_id")
+    played = tables.ledger.read(None, start) if isinstance(tables.ledger, FirstVersions) else tables.ledger.where(earlier)
+    least = recharge.filter_recharges(entries).groupBy(*TENANT, "user_id").agg(F.min("id").alias("least"))
+    ranked = recharge.filter_recharges(read_ledger(tables.ledger, None, start)).join(least, [*TENANT, "user_id"]).where("id > least")
+    late = [entries, users.where(earlier), new(tables.packets).where(earlier), new(tables.grabs).where(earlier), ranked,
+            played.join(users, [*TENANT, "user_id"], "left_semi")]
+    return reduce(DataFrame.union, (x.select(F.to_date("create_time").alias("day")) for x in late)).agg(F.min("day")).first()[0]

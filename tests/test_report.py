@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from packetlake.jobs import report
 from packetlake.operators.segments import TENANT_DAY_SEGMENT
 from packetlake.plans import daily_report as plan
+from packetlake.sources.stored import pick_version
 
 KEYS = TENANT_DAY_SEGMENT
 
@@ -87,6 +88,30 @@ def test_refresh_upserts_recomputed_days(spark, sf001, tmp_path):
     assert all(isinstance(r["final_balance"], Decimal) for r in later.collect())
 
 
+@pytest.mark.parametrize("keep_ledger", [False, True])
+def test_a_series_of_refreshes_equals_one_full_run(spark, sf0001, tmp_path, keep_ledger):
+    """Users, entries and a whole tenant that land days late change every day that they belong to.
+
+    Users keep one version here, since stored days show the flags of their time.
+    """
+    tables = report.Tables(spark, sf0001)
+    late = F.when(F.pmod(F.xxhash64("unique_id"), F.lit(40)) == 0, F.col("create_time") + F.expr("INTERVAL 3 DAYS 5 HOURS")).otherwise(F.col("create_time"))
+    tenant = F.when(F.col("owner_code") == "gd02", F.greatest(late, F.lit("2024-06-05 12:00:00").cast("timestamp"))).otherwise(late)
+    landed = {name: pick_version(getattr(tables, name), "unique_id", ["landed_at"], latest=False).withColumn("landed_at", tenant) for name in ("members", "ledger", "packets", "grabs")}
+    report_path, ledger_path = str(tmp_path / "st_day"), str(tmp_path / "days") if keep_ledger else None
+    for now in ("2024-06-03 00:10:00", "2024-06-04 00:10:00", "2024-06-06 00:10:00", "2024-06-09 00:10:00"):
+        folder = str(tmp_path / now[:10])
+        for name, rows in landed.items():
+            rows.where(F.col("landed_at") < F.lit(now).cast("timestamp")).write.parquet(f"{folder}/{name}.parquet")
+        series = report.refresh_daily_report(spark, folder, now, report_path, ledger_path)
+    days = series.where("create_date >= '2024-06-02'")
+    full = report.daily_report(spark, folder, "2024-06-02", "2024-06-10")
+    got, want = ({tuple(r[k] for k in KEYS): r.asDict() for r in x.collect()} for x in (days, full))
+    assert set(got) == set(want) and len(want) > 100
+    wrong = {(k, c): (got[k][c], want[k][c]) for k in want for c in want[k] if got[k][c] != want[k][c]}
+    assert not wrong
+
+
 def test_json_export_round_trips(spark, sf001, rows):
     import json
     docs = report.report_json_export(spark, sf001).collect()
