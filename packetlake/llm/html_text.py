@@ -35,6 +35,8 @@ ASIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "bann
                "notice", "pagination", "popup", "promo", "related", "replies", "search", "share", "sharing", "sidebar", "social", "sponsored", "subscribe"}
 #: Names of elements that hold readers' comments.
 COMMENTS = re.compile(r"(?:\w*[-_])?(?:comments?|replies|disqus)(?:[-_]?(?:list|area|section|thread|wrap|wrapper|form|box|\d+))?")
+#: Those of parts that may hold running text and still are no part of an article.
+ADVERTS = {"ad", "ads", "advert", "adverts", "advertisement", "consent", "cookie", "cookies", "newsletter", "promo", "sponsored", "subscribe"}
 #: Words that follow such a word in the names of parts beside the article, as in search-box; others, as in search-method, tell a topic.
 FURNITURE = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form", "group", "header", "holder",
              "icon", "icons", "inner", "item", "items", "left", "link", "links", "list", "message", "module", "news", "outer", "overlay", "panel", "posts",
@@ -67,7 +69,7 @@ class Element:
     aside: bool
     article: bool
     linked: bool
-    hinted: bool = False
+    hint: str = ""
 
 
 @dataclass(slots=True)
@@ -80,8 +82,8 @@ class Block:
     links: int
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool | None:
-    """Whether an element is beside the article; None if its names hint at it and its share of the text must tell."""
+def _is_aside(tag: str, attributes: str, in_article: bool) -> bool | str:
+    """Whether an element is beside the article, or the word that hints at it, if its text must tell."""
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main", "article"):
@@ -93,14 +95,17 @@ def _is_aside(tag: str, attributes: str, in_article: bool) -> bool | None:
     names = [(name.lower(), x) for name, value in NAMED.findall(attributes) for x in value.strip("\"'").lower().split()]
     if not heading and any(COMMENTS.fullmatch(x) for _, x in names):
         return True
-    return None if any(_names_furniture(x) for name, x in names if name != "id" or not heading and tag != "section") else False
+    hints = {_hint(x) for name, x in names if name != "id" or not heading and tag != "section"} - {""}
+    return next(iter(sorted(hints & ADVERTS) or sorted(hints)), False)
 
 
-def _names_furniture(name: str) -> bool:
-    """Whether a name such as share-buttons tells a part beside the article."""
+def _hint(name: str) -> str:
+    """The word by which a name such as share-buttons tells a part beside the article, if any."""
     words = re.findall("[a-z]+", name)
-    first = next((i for i, x in enumerate(words) if x in ASIDE_WORDS), None)
-    return first is not None and words[0] not in ("has", "with", "no") and all(x in ASIDE_WORDS or x in FURNITURE for x in words[first:])
+    last = words[next((i for i, x in enumerate(words) if x in ASIDE_WORDS), len(words)):]
+    if not last or words[0] in ("has", "with", "no") or not all(x in ASIDE_WORDS or x in FURNITURE for x in last):
+        return ""
+    return next((x for x in last if x in ADVERTS), last[0])
 
 
 def _sums(elements: list[Element], blocks: list[Block], value: Callable[[Block], float]) -> list[float]:
@@ -122,19 +127,28 @@ def _within(elements: list[Element], chosen: set[int]) -> list[bool]:
 
 
 def _judge_hints(elements: list[Element], blocks: list[Block]) -> None:
-    """Marks the blocks of hinted elements that hold links or at most half of the article's text.
+    """Marks the blocks of hinted elements that are beside the article.
 
-    What is most of an article is never beside it, whatever its names.  Without article and
-    main elements the whole page counts as the article.
+    These hold links, or at most half of the article's text.  Within an article, text that
+    runs at least half as well as the article on average stays unless it is an advert.
+    Without article and main elements the whole page counts as the article.
     """
     open_ = [x for x in blocks if not x.aside]
     for tag in ("article", "main", ""):
         inside = _within(elements, {i for i, x in enumerate(elements) if x.tag == tag})
         if any(inside[x.element] for x in open_):
             break
-    size, links = _sums(elements, open_, lambda x: len(x.text)), _sums(elements, open_, lambda x: x.links)
+    size, links, number, marks = (_sums(elements, open_, x) for x in (
+        lambda x: len(x.text), lambda x: x.links, lambda x: 1, lambda x: len(PUNCTUATION.findall(x.text))))
     own = _sums(elements, open_, lambda x: len(x.text) * inside[x.element])
-    beside = _within(elements, {i for i, x in enumerate(elements) if x.hinted and (2 * links[i] > size[i] or 2 * own[i] <= own[0])})
+    runs = lambda i: size[i] * (marks[i] + 0.1 * number[i]) / max(number[i], 1) ** 2
+
+    def is_beside(i: int, x: Element) -> bool:
+        if 2 * links[i] > size[i]:
+            return True
+        return 2 * own[i] <= own[0] and (not tag or not inside[i] or x.hint in ADVERTS or 2 * runs(i) < runs(0))
+
+    beside = _within(elements, {i for i, x in enumerate(elements) if x.hint and is_beside(i, x)})
     for block in open_:
         block.aside = beside[block.element]
 
@@ -195,8 +209,8 @@ def parse(page: str) -> tuple[list[Element], list[Block]]:
             last = elements[open_[-1]]
             own = _is_aside(tag, match[5], last.article)
             path = elements[around].path if tag in INLINE else paths.setdefault((elements[around].path, tag), len(paths) + 1)
-            elements.append(Element(tag, around, path, last.aside or bool(own), last.article or tag in ("article", "main"), last.linked or tag == "a",
-                                    own is None and tag not in INLINE))
+            elements.append(Element(tag, around, path, last.aside or own is True, last.article or tag in ("article", "main"), last.linked or tag == "a",
+                                    own if isinstance(own, str) and tag not in INLINE else ""))
             open_.append(len(elements) - 1)
             count[tag] += 1
     hold(page[at:])
