@@ -58,17 +58,18 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables and stream progress.
 
     It is the folder named by ``spark.checkpoint.dir`` (or set with
-    ``SparkContext.setCheckpointDir``).  When the session names none, the
-    session's warehouse folder (``spark.sql.warehouse.dir``), which a cluster
-    also keeps on shared storage, is used instead.
+    ``SparkContext.setCheckpointDir``), else the session's warehouse folder.  On a cluster
+    a warehouse that lies in a local folder by default is refused: every executor would
+    write to its own disk, and nobody could read the whole table.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir", None)
-    if not root:
-        raise RuntimeError("no shared folder: set spark.checkpoint.dir on the session or cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir", "")
+        # Spark's own choice is a folder of this name where the driver runs.
+        unnamed = root.startswith(("file:", "/")) and root.rstrip("/").endswith("/spark-warehouse")
+        if not root or unnamed and not context.master.startswith("local"):
+            raise RuntimeError("no folder that all executors share: set spark.checkpoint.dir")
     return root.rstrip("/")
 
 
