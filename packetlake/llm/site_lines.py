@@ -33,7 +33,7 @@ def frequent_lines(pages: DataFrame, site: str, text: str, ratio: float, min_pag
     return often.where(F.col("n") > ratio * F.col("pages")).groupBy("site").agg(F.collect_list("mark").alias("marks"))
 
 
-def drop_site_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.002,
+def drop_site_lines(pages: DataFrame, site: str = "source", text: str = "text", ratio: float = 0.01,
                     min_pages: int = 3) -> DataFrame:
     """``pages`` with the site's boilerplate lines taken out of ``text``; all rows and columns stay.
 
