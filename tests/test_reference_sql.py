@@ -6,12 +6,12 @@ and repeated keys.
 
 import pytest
 
-from packetlake.jobs import extraction, oracles, report, store, streams
+from packetlake.jobs import extraction, oracles, report, reviews, store, streams
 from tests.compare import diff, duck, duck_rows, spark_rows
 from tests.conftest import data_root
 
 SQL = oracles.oracle_queries()
-MODULES = [report, store, extraction, streams]
+MODULES = [report, reviews, store, extraction, streams]
 FOLDERS = ["sf0.01", "odd"]
 
 
