@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from packetlake import codes, schemas
 from packetlake.jobs.common import Tables
-from packetlake.session import run_folder
+from packetlake.operators.ledger import user_dimension
+from packetlake.session import materialize, run_folder
 from packetlake.sources import stored
 from packetlake.streaming import ingest
 from packetlake.streaming.ingest import LEDGER_NAMES, MEMBER_NAMES, StreamPaths
+from packetlake.streaming.live_figures import LiveFigures
 
 
 def _paths(spark: SparkSession, name: str) -> StreamPaths:
@@ -164,6 +166,19 @@ def stream_batch_metrics(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(paths.table("metrics")).drop("batch")
 
 
+def stream_live_kpis(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Main daily figures per tenant, day and segment, kept current while ledger messages arrive.
+
+    A ``folder`` used before goes on from where it stopped.
+    """
+    t = Tables(spark, root)
+    users = materialize(user_dimension(t.members), "live_users")
+    live = LiveFigures(StreamPaths(folder or run_folder(spark, "stream_live_kpis")), users)
+    live.start(stored.read_ledger(t.ledger))
+    live.run(ingest.file_message_stream(spark, root))
+    return live.read()
+
+
 def stream_dedupe(spark: SparkSession, root: str) -> DataFrame:
     """Ledger messages kept after dropping repeats within six minutes of event time."""
     Tables(spark, root)

@@ -68,7 +68,7 @@ class StreamPaths:
         return f"{self.folder}/{name}"
 
 
-def _write_rejects(rejects: DataFrame, paths: StreamPaths, batch_id: int) -> None:
+def write_batch_rejects(rejects: DataFrame, paths: StreamPaths, batch_id: int) -> None:
     rejects.write.mode("overwrite").parquet(f"{paths.rejects}/batch={batch_id:012d}")
 
 
@@ -96,7 +96,7 @@ def ingest_ledger(stream: DataFrame, paths: StreamPaths, recharges: bool = False
         batch.persist()
         rows, rejects = messages.parse_ledger_messages(batch)
         rows = messages.keep_event(rows, codes.EVENT_LEDGER)
-        _write_rejects(rejects, paths, batch_id)
+        write_batch_rejects(rejects, paths, batch_id)
         table.write_batch(rows, batch_id)
         if recharges:
             recharge_table.write_batch(rows.where(F.col("billt_id").isin(list(codes.RECHARGE_TYPES))), batch_id)
@@ -116,7 +116,7 @@ def ingest_table(stream: DataFrame, paths: StreamPaths, event: str, columns: lis
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         rows, rejects = messages.parse_messages(batch, columns)
-        _write_rejects(rejects, paths, batch_id)
+        write_batch_rejects(rejects, paths, batch_id)
         table.write_batch(messages.keep_event(rows, event), batch_id)
         batch.unpersist()
 
@@ -130,7 +130,7 @@ def ingest_cdc(stream: DataFrame, paths: StreamPaths, app_code: str = codes.DEFA
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        _write_rejects(cdc.envelope_rejects(batch), paths, batch_id)
+        write_batch_rejects(cdc.envelope_rejects(batch), paths, batch_id)
         rows = cdc.stamp_lineage(cdc.cdc_flatten(cdc.cdc_filter(batch, table)), app_code, table)
         keyed.write_batch(rows, batch_id)
         batch.unpersist()
@@ -153,7 +153,7 @@ def replay_ledger(stream: DataFrame, stored: DataFrame, paths: StreamPaths, name
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         rows, rejects = messages.parse_ledger_messages(batch, (codes.EVENT_LEDGER + codes.REPLAY_SUFFIX,))
-        _write_rejects(rejects, paths, batch_id)
+        write_batch_rejects(rejects, paths, batch_id)
         keys = rows.select("unique_id").distinct()
         keys.write.mode("overwrite").parquet(f"{seen}/batch={batch_id:012d}")
         new = rows.join(stored_matches(stored_keys, keys), "unique_id", "left_anti")
@@ -191,14 +191,14 @@ def ingest_users(stream: DataFrame, paths: StreamPaths, topic: str = codes.EVENT
         rows, rejects = messages.parse_user_messages(batch, (topic,))
         if keep_event:
             rows = messages.keep_event(rows, keep_event)
-        _write_rejects(rejects, paths, batch_id)
+        write_batch_rejects(rejects, paths, batch_id)
         table.write_batch(rows.withColumn("_from_stream", F.lit(1)), batch_id + 1)
         batch.unpersist()
 
     run_until_caught_up(stream.where(F.col("topic") == topic), paths, handle, name)
 
 
-def _keyed_rows(batch: DataFrame, event: str, columns: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
+def keyed_rows(batch: DataFrame, event: str, columns: list[tuple[str, str]]) -> tuple[DataFrame, DataFrame]:
     """(typed rows of ``event``, rejects) of a batch; a message without a ``unique_id`` is a reject too."""
     keyed = F.get_json_object("value", "$.unique_id").isNotNull()
     rows, malformed = messages.parse_messages(batch, columns)
@@ -220,8 +220,8 @@ def ingest_states(stream: DataFrame, current: DataFrame, paths: StreamPaths, eve
     table.write_batch(current.select(*broker, *(c for c, _ in columns), F.lit(0).alias("_from_stream")), 0)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = _keyed_rows(batch, event, columns)
-        _write_rejects(rejects, paths, batch_id)
+        rows, rejects = keyed_rows(batch, event, columns)
+        write_batch_rejects(rejects, paths, batch_id)
         table.write_batch(rows.withColumn("_from_stream", F.lit(1)), batch_id + 1)
 
     run_until_caught_up(stream.where(F.col("topic") == event), paths, handle, name)
@@ -233,8 +233,8 @@ def replay_facts(stream: DataFrame, paths: StreamPaths, event: str, columns: lis
     table = KeyedTable(paths.table(event), "unique_id", messages.BROKER_ORDER, keep="first")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows, rejects = _keyed_rows(batch, event, columns)
-        _write_rejects(rejects, paths, batch_id)
+        rows, rejects = keyed_rows(batch, event, columns)
+        write_batch_rejects(rejects, paths, batch_id)
         table.write_batch(rows, batch_id)
 
     run_until_caught_up(stream.where(F.col("topic") == event + codes.REPLAY_SUFFIX), paths, handle, name)
@@ -250,7 +250,7 @@ def batch_metrics(stream: DataFrame, paths: StreamPaths, name: str = "ledger_met
         began = time.monotonic()
         batch.persist()
         rows, rejects = messages.parse_ledger_messages(batch)
-        _write_rejects(rejects, paths, batch_id)
+        write_batch_rejects(rejects, paths, batch_id)
         table.write_batch(messages.keep_event(rows, codes.EVENT_LEDGER), batch_id)
         spent = int((time.monotonic() - began) * 1000)
         (batch.groupBy("topic", "partition")
