@@ -95,6 +95,18 @@ def test_stream_over_an_empty_folder_gives_typed_empty_table(spark, tmp_path):
     assert df.count() == 0 and df.columns == ingest.LEDGER_NAMES
 
 
+def test_batch_metrics_read_a_table_of_several_files(spark, tmp_path):
+    from packetlake.jobs import streams
+    rows = [_msg(i, f"op1_{i}", "1.00", T(2024, 1, 1, i)) for i in range(4)]
+    for part in (rows[:2], rows[2:]):
+        spark.createDataFrame(part, schemas.ddl_of(schemas.MESSAGE_COLUMNS)).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landed/messages.parquet")
+    (found,) = streams.stream_batch_metrics(spark, f"{tmp_path}/landed").collect()
+    assert (found.start_offset, found.end_offset, found.row_count) == (0, 3, 4)
+    (tmp_path / "none").mkdir()
+    none = streams.stream_batch_metrics(spark, f"{tmp_path}/none")
+    assert none.count() == 0 and none.columns == [name for name, _ in ingest.METRICS]
+
+
 def test_stored_matches_probe_the_store_with_a_broadcast(spark):
     stored_keys = spark.createDataFrame([(f"op1_{i}",) for i in range(1000)], "unique_id string")
     keys = spark.createDataFrame([("op1_5",), ("op1_5000",), (None,)], "unique_id string")
