@@ -107,6 +107,16 @@ def test_batch_metrics_read_a_table_of_several_files(spark, tmp_path):
     assert none.count() == 0 and none.columns == [name for name, _ in ingest.METRICS]
 
 
+def test_dedupe_reads_a_table_of_several_files(spark, tmp_path):
+    from packetlake.jobs import streams
+    rows = [_msg(i, key, "1.00", T(2024, 1, 1, i)) for i, key in enumerate(["op1_1", "op1_1", "op1_2"])]
+    spark.createDataFrame(rows, schemas.ddl_of(schemas.MESSAGE_COLUMNS)).repartition(2).write.parquet(f"{tmp_path}/landed/messages.parquet")
+    assert sorted(r.offset for r in streams.stream_dedupe(spark, f"{tmp_path}/landed").collect()) == [0, 2]
+    (tmp_path / "none").mkdir()
+    none = streams.stream_dedupe(spark, f"{tmp_path}/none")
+    assert none.count() == 0 and none.columns == ingest.DEDUPE_OUTPUT
+
+
 def test_stored_matches_probe_the_store_with_a_broadcast(spark):
     stored_keys = spark.createDataFrame([(f"op1_{i}",) for i in range(1000)], "unique_id string")
     keys = spark.createDataFrame([("op1_5",), ("op1_5000",), (None,)], "unique_id string")
