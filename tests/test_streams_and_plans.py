@@ -117,6 +117,13 @@ def test_dedupe_reads_a_table_of_several_files(spark, tmp_path):
     assert none.count() == 0 and none.columns == ingest.DEDUPE_OUTPUT
 
 
+def test_replay_without_messages_gives_typed_empty_table(spark, sf0001, tmp_path):
+    from packetlake.jobs import streams
+    spark.read.parquet(f"{sf0001}/ledger.parquet").write.parquet(f"{tmp_path}/ledger.parquet")
+    none = streams.stream_replay(spark, str(tmp_path))
+    assert none.count() == 0 and none.columns == ingest.LEDGER_NAMES
+
+
 def test_stored_matches_probe_the_store_with_a_broadcast(spark):
     stored_keys = spark.createDataFrame([(f"op1_{i}",) for i in range(1000)], "unique_id string")
     keys = spark.createDataFrame([("op1_5",), ("op1_5000",), (None,)], "unique_id string")
