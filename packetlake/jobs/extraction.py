scheduled_extraction: read each source table once for all runs

Symptom: With three runs in a call, every run read and shuffled all source tables again.
Evidence: Over 1.6 million ledger rows it read 10,412,457 rows, shuffled 814 MB and used 47 CPU seconds; three stages each shuffled the same 134 MB of ledger rows.
Fix: The first run that needs a table keeps its stored rows from its earliest slice up to the last run, and later runs take them from there. Slices are still logged before they are loaded, and an earlier slice makes the table be read again. The slices of a run are joined to the log once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 687 -> 626 s, shuffle 1.66 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 1.58 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 260 -> 109 MB; at 6 GB of input CPU 2305 -> 1853 s, shuffle 9.48 -> 4.92 GB, spill 0.00 -> 0.00 GB, read 23.84 -> 9.44 GB, longest task 33 -> 37 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 753 -> 606 s, shuffle 1.66 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 1.57 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 260 -> 109 MB.

@@ -9,6 +9,8 @@ extraction log, both below the session's shared folder.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,11 +126,38 @@ def _rows_of_slices(slices: DataFrame, rows: DataFrame, time_col: str) -> DataFr
     return held.where(inside).select("slice", *rows.columns)
 
 
-def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str, targets: str, batch: int = 0) -> DataFrame:
+def _stored_rows(landed: DataFrame, time_col: str, order: list[str], latest: bool, first: int | None, last: int | None) -> DataFrame:
+    """The stored version of each key that has any version between the epoch seconds ``first`` and ``last``."""
+    near = in_time_range(time_col, *(F.timestamp_seconds(F.lit(second)) for second in (first, last)))
+    return stored.pick_version(stored.with_version_in(landed, near), "unique_id", order, latest)
+
+
+@dataclass
+class SharedRows:
+    """Stored rows of the landed tables, shared by extraction runs up to the epoch second ``until``.
+
+    A table is read when a run first has slices of it, from the earliest of them to ``until``.
+    Later runs use these rows; only slices outside that time make them read the table again.
+    """
+    until: int
+    kept: dict[str, tuple[int, int, DataFrame]] = field(default_factory=dict)
+
+    def rows(self, table: str, landed: DataFrame, time_col: str, order: list[str], latest: bool, first: int | None, last: int | None) -> DataFrame:
+        if first is None or last is None:
+            return landed.limit(0)
+        if table not in self.kept or first < self.kept[table][0] or last > self.kept[table][1]:
+            end = max(last, self.until)
+            self.kept[table] = first, end, materialize(_stored_rows(landed, time_col, order, latest, first, end), f"stored_{table}")
+        return self.kept[table][2]
+
+
+def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str, targets: str, batch: int = 0,
+                  shared: SharedRows | None = None) -> DataFrame:
     """(id, data_count) of the slices in ``due`` whose rows were written to the target of their event code.
 
     Each event code has a keyed table below ``targets``, which gets the rows as ``batch``.
     Slices of a table that can't be read or written are missing from the result.
+    ``shared`` keeps what is read for the runs that follow.
     """
     t, counts = Tables(spark, root), due.select("id", F.lit(0).cast("bigint").alias("data_count")).limit(0)
     spans = due.groupBy("event_code").agg(F.unix_seconds(F.min("condition_stime")), F.unix_seconds(F.max("condition_etime"))).collect()
@@ -139,8 +168,8 @@ def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str, t
             continue
         slices = due.where(F.col("event_code") == event)
         try:
-            near = in_time_range(time_col, *(F.timestamp_seconds(F.lit(second)) for second in (first, last)))
-            rows = stored.pick_version(stored.with_version_in(getattr(t, table), near), "unique_id", order, latest=not fact)
+            wanted = getattr(t, table), time_col, order, not fact, first, last
+            rows = shared.rows(table, *wanted) if shared else _stored_rows(*wanted)
             _rows_of_slices(slices, rows, time_col).write.parquet(f"{folder}/loaded/{table}")
             found = spark.read.parquet(f"{folder}/loaded/{table}")
             target = sinks.KeyedTable(f"{targets}/{table}", "unique_id", order, "first" if fact else "last")
@@ -152,25 +181,25 @@ def reload_slices(spark: SparkSession, root: str, due: DataFrame, folder: str, t
     return counts
 
 
-def run_extraction(spark: SparkSession, root: str, log: sinks.KeyedTable, folder: str, now, step: int = 3600) -> None:
+def run_extraction(spark: SparkSession, root: str, log: sinks.KeyedTable, folder: str, now, step: int = 3600,
+                   shared: SharedRows | None = None) -> None:
     """One scheduled run: every feed from its last successful slice to ``now``, and the failed slices that are due.
 
     New slices are logged as started before they are read.  A slice that could not be loaded is
     logged as failed if it is new and keeps its status otherwise; its attempt counts.
     """
-    known, columns = log.read(spark), log.read(spark).columns
+    known = log.read(spark)
     batch = log.log(spark).agg(F.max("batch")).first()[0] + 1
     new = extract.log_rows(extract.incremental_slices(extract.latest_watermark(known), now, step), extract.STATUS_STARTED, None, now)
-    log.write_batch(new.select(columns), batch)
-    current, bounds = log.read(spark), ["id", *extract.FEED, "condition_stime", "condition_etime", "retry"]
-    started = current.join(new.select("id"), "id", "left_semi").select(bounds)
-    todo = materialize(started.unionByName(extract.due_retries(known, now).select(bounds)), "extraction_slices")
-    loaded = reload_slices(spark, root, todo, f"{folder}/run={batch}", f"{folder}/target", batch)
+    log.write_batch(new.select(known.columns), batch)
+    started = log.log(spark).where(F.col("batch") == batch).select("id", F.lit(0).alias("retry")).distinct()
+    attempts = started.unionByName(extract.due_retries(known, now).select("id", "retry"))
+    todo = materialize(log.read(spark).drop("retry", "data_count").join(attempts, "id"), "extraction_slices")
+    loaded = reload_slices(spark, root, todo, f"{folder}/run={batch}", f"{folder}/target", batch, shared)
     status = (F.when(F.col("data_count").isNotNull(), extract.STATUS_DONE).when(F.col("retry") == 0, extract.STATUS_WRITE_FAILED)
               .otherwise(F.col("status")).cast("int"))
-    ended = (current.drop("retry", "data_count").join(todo.select("id", "retry"), "id").join(loaded, "id", "left")
-             .withColumns({"status": status, "update_time": as_timestamp(now)}))
-    log.write_batch(ended.select(columns), batch + 1)
+    ended = todo.join(loaded, "id", "left").withColumns({"status": status, "update_time": as_timestamp(now)})
+    log.write_batch(ended.select(known.columns), batch + 1)
 
 
 def scheduled_extraction(spark: SparkSession, root: str, minutes: tuple[int, ...] = (10, 180, 360), step: int = 3600,
@@ -184,8 +213,11 @@ def scheduled_extraction(spark: SparkSession, root: str, minutes: tuple[int, ...
     log = sinks.KeyedTable(f"{folder}/extract_log", "id", [])
     if log.log(spark) is None:
         log.write_batch(extract.current_slices(Tables(spark, root).extract_log), 0)
-    for now in [_latest_log_time(log.read(spark), 60 * after) for after in minutes]:
-        run_extraction(spark, root, log, folder, now, step)
+    newest = log.read(spark).agg(F.max(F.unix_seconds("condition_etime"))).first()[0]
+    times = [newest + 60 * after for after in minutes]
+    shared = SharedRows(until=max(times, default=newest))
+    for now in times:
+        run_extraction(spark, root, log, folder, F.timestamp_seconds(F.lit(now)), step, shared)
     touched = log.log(spark).where("batch > 0").select("id")
     return log.read(spark).join(touched, "id", "left_semi").select(
         *extract.FEED, "condition_stime", "condition_etime", "data_count", "status", "retry")

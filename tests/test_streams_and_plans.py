@@ -161,3 +161,24 @@ def test_extraction_carries_on_in_its_folder(spark, sf0001, tmp_path):
     assert later.agg(F.min("condition_stime")).first()[0] == once - timedelta(seconds=360)
     assert {row.last_etime for row in extract.latest_watermark(again).collect()} == {once + timedelta(minutes=60, seconds=-2)}
     assert again.where("status != 1").count() == 0
+
+
+def test_runs_of_one_call_read_each_table_once(spark, sf0001, tmp_path, monkeypatch):
+    from packetlake.jobs import extraction
+    reads, found = [], extraction.stored.with_version_in
+    monkeypatch.setattr(extraction.stored, "with_version_in", lambda landed, near: reads.append(landed) or found(landed, near))
+    together = extraction.scheduled_extraction(spark, sf0001, folder=str(tmp_path / "together"))
+    assert 0 < len(reads) <= len(extraction.FACTS | extraction.STATES)
+    assert together.where("status != 1").count() == 0 and together.agg(F.sum("data_count")).first()[0] > 0
+
+
+def test_shared_rows_reach_back_for_an_earlier_slice(spark):
+    from packetlake.jobs.extraction import SharedRows
+    landed = spark.sql("SELECT id AS unique_id, timestamp_seconds(at) AS create_time, timestamp_seconds(landing) AS landed_at "
+                       "FROM VALUES ('a', 10, 1), ('a', 900, 2), ('b', 500, 1), ('b', 500, 1), ('c', 700, 1), (NULL, 500, 1) t(id, at, landing)")
+    shared = SharedRows(until=800)
+    keys = lambda first, last: sorted(r.unique_id for r in shared.rows("ledger", landed, "create_time", ["landed_at"], False, first, last).collect())
+    assert keys(400, 600) == ["b", "c"]
+    assert keys(650, 800) == ["b", "c"]
+    assert keys(5, 20) == ["a", "b", "c"]
+    assert keys(None, None) == []
